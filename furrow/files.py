@@ -29,3 +29,13 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     _, d = _hadoop_path(spark, dst)
     if not fs.rename(s, d):
         raise OSError(f"could not rename {src} to {dst}")
+
+
+def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
+    fs, p = _hadoop_path(spark, path)
+    fs.setTimes(p, millis, -1)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _hadoop_path(spark, path)
+    fs.mkdirs(p)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from furrow.files import list_children, path_exists
 
-_SEGMENT = re.compile(r"^(\d{9})-(base|append)$")
+_SEGMENT = re.compile(r"^(\d{9})-(base|append)(?:-([A-Za-z0-9]+))?$")
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,7 @@ class Segment:
     kind: str
     path: str
     committed: bool
+    token: str | None = None
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,8 @@ class TableStore:
             if not m:
                 continue
             path = f"{base}/{child}"
-            out.append(
-                Segment(int(m.group(1)), m.group(2), path, path_exists(self.spark, f"{path}/_SUCCESS"))
-            )
+            committed = path_exists(self.spark, f"{path}/_SUCCESS")
+            out.append(Segment(int(m.group(1)), m.group(2), path, committed, m.group(3)))
         return sorted(out, key=lambda s: s.seq)
 
     def live_segments(self, name: str) -> list[Segment]:
@@ -75,13 +75,16 @@ class TableStore:
             return None
         return self.spark.read.parquet(*[s.path for s in live])
 
-    def _next_path(self, name: str, kind: str) -> str:
+    def _next_path(self, name: str, kind: str, token: str | None = None) -> str:
         segs = self.segments(name)
         seq = (segs[-1].seq + 1) if segs else 0
-        return f"{self.table_path(name)}/{seq:09d}-{kind}"
+        suffix = f"-{token}" if token else ""
+        return f"{self.table_path(name)}/{seq:09d}-{kind}{suffix}"
 
-    def _write(self, df: DataFrame, name: str, kind: str, sort_by: list[str] | None) -> str:
-        path = self._next_path(name, kind)
+    def _write(
+        self, df: DataFrame, name: str, kind: str, sort_by: list[str] | None, token: str | None = None
+    ) -> str:
+        path = self._next_path(name, kind, token)
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(path)
         return path
@@ -94,6 +97,12 @@ class TableStore:
         """Publish ``df`` as one more batch of the table, atomically."""
         return self._write(df, name, "append", sort_by)
 
+    def append_once(self, df: DataFrame, name: str, token: str) -> str | None:
+        """Append ``df`` unless a committed segment tagged ``token`` exists."""
+        if any(s.committed and s.token == token for s in self.segments(name)):
+            return None
+        return self._write(df, name, "append", None, token)
+
     def row_count(self, name: str) -> DataFrame:
         """One row (table_name, row_count), computed by Spark from the table."""
         df = self.read(name)
