@@ -209,10 +209,16 @@ def idle_time_daily(combined: DataFrame, gap_s: int = LINK_GAP_S) -> DataFrame:
     interval, so only previous-row values are needed.
     """
     ev = _timed_events(combined, ["engineSpeedRpm", "wheelBasedVehicleSpeedKph"])
+    # Events tied on the whole order (repeated keys) are ordered by their
+    # readings, so which of them owns the interval is decided, not arbitrary.
     s = sequence(
         ev,
         key="vehicleId",
-        order=event_order(),
+        order=[
+            *event_order(),
+            F.col("engineSpeedRpm").asc_nulls_first(),
+            F.col("wheelBasedVehicleSpeedKph").asc_nulls_first(),
+        ],
         buckets=event_buckets(),
         carry=["timestamp", "vendor", "dateTime", "engineSpeedRpm", "wheelBasedVehicleSpeedKph"],
     )
@@ -244,7 +250,7 @@ def coolant_alert_episodes(
     s = sequence(
         ev,
         key="vehicleId",
-        order=event_order(),
+        order=[*event_order(), F.col("coolantTemperatureC").asc_nulls_first()],
         buckets=event_buckets(),
         carry=["timestamp", "_alert"],
         starts=starts,
