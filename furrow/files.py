@@ -39,3 +39,27 @@ def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
 def make_folder(spark: SparkSession, path: str) -> None:
     fs, p = _hadoop_path(spark, path)
     fs.mkdirs(p)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file, or None if it does not exist."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine() or ""
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small one-line text file, replacing it if present."""
+    fs, p = _hadoop_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()

@@ -42,13 +42,9 @@ def mark_micros(store: TableStore, table: str) -> int | None:
     Returned as an integer so no time-zone conversion touches it on its way
     through the driver.
     """
-    df = store.read(table)
-    if df is None:
-        return None
     col = F.col(MARK_COLUMNS[table])
     micros = F.unix_micros(col) if table != "stg_fendt" else col * F.lit(1_000_000)
-    value = df.agg(F.max(micros)).first()[0]
-    return None if value is None else int(value)
+    return store.column_max(table, "mark_us", micros)
 
 
 def high_water_marks(store: TableStore) -> DataFrame:

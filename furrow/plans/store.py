@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.files import list_children, path_exists
+from furrow.files import list_children, path_exists, read_text, write_text
 
 _SEGMENT = re.compile(r"^(\d{9})-(base|append)(?:-([A-Za-z0-9]+))?$")
 
@@ -103,6 +103,26 @@ class TableStore:
             return None
         return self._write(df, name, "append", None, token)
 
+    def column_max(self, name: str, label: str, expr) -> int | None:
+        """Largest value of a long-valued expression over the live table.
+
+        Segments never change once committed, so each segment's maximum is
+        computed once and kept in a small ``_max_<label>`` file beside it; a
+        daily run then reads only the segments added since. A missing file
+        (a run stopped after the commit) is simply computed again.
+        """
+        best = None
+        for seg in self.live_segments(name):
+            stat = f"{seg.path}/_max_{label}"
+            text = read_text(self.spark, stat)
+            if text is None:
+                value = self.spark.read.parquet(seg.path).agg(F.max(expr)).first()[0]
+                text = "" if value is None else str(int(value))
+                write_text(self.spark, stat, text)
+            if text:
+                best = int(text) if best is None else max(best, int(text))
+        return best
+
     def row_count(self, name: str) -> DataFrame:
         """One row (table_name, row_count), computed by Spark from the table."""
         df = self.read(name)
