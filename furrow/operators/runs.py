@@ -126,6 +126,28 @@ def segment_distances(events: DataFrame, gap_s: int = RUN_GAP_S) -> DataFrame:
     )
 
 
+def run_start_rows(events: DataFrame, gap_s: int = RUN_GAP_S) -> DataFrame:
+    """The first event of every run, which carries its date and vendor."""
+    s = sequence_events(events, gap_s)
+    return s.where(F.col("is_start")).select(
+        utc_date(F.col("dateTime")).alias("date"), *EVENT_COLUMNS, "session"
+    )
+
+
+def run_endpoints(events: DataFrame, gap_s: int = RUN_GAP_S) -> DataFrame:
+    """First and last time and point of every run (NULL points kept as they are)."""
+    s = sequence_events(events, gap_s)
+    seq = F.col("seq")
+    return s.groupBy(KEY, "vehicleId", "session").agg(
+        F.min_by("dateTime", seq).alias("runStartDatetime"),
+        F.max_by("dateTime", seq).alias("runEndDatetime"),
+        F.min_by("gpsLongitude", seq).alias("startLongitude"),
+        F.min_by("gpsLatitude", seq).alias("startLatitude"),
+        F.max_by("gpsLongitude", seq).alias("endLongitude"),
+        F.max_by("gpsLatitude", seq).alias("endLatitude"),
+    ).drop(KEY)
+
+
 def _vendor_code(vendor: Column) -> Column:
     code = F.lit(None).cast("int")
     for i, v in reversed(list(enumerate(VENDORS))):

@@ -40,6 +40,24 @@ def normalize_wialon(raw: DataFrame) -> DataFrame:
     return raw.select(*[F.col(r).alias(s) for s, r in WIALON_STAGING])
 
 
+def project_signal_documents(docs: DataFrame) -> DataFrame:
+    """The fields of a signal document the pipeline reads."""
+    return docs.select("machineId", "count", "datas")
+
+
+def project_route_documents(docs: DataFrame) -> DataFrame:
+    return docs.select("machineId", "route")
+
+
+def drop_null_readings(readings: DataFrame) -> DataFrame:
+    return readings.where(F.col("value").isNotNull())
+
+
+def distinct_instants(readings: DataFrame) -> DataFrame:
+    """The rows a pivot produces: distinct machine, second and position."""
+    return readings.select("vehicleId", "timestamp", "gpsLongitude", "gpsLatitude").distinct()
+
+
 def unnest_signals(docs: DataFrame) -> DataFrame:
     """One row per non-null reading: machine, type, group, unit, time, value.
 
@@ -55,15 +73,17 @@ def unnest_signals(docs: DataFrame) -> DataFrame:
         F.col("d.unit").alias("unit"),
         F.explode("d.values").alias("r"),
     )
-    return readings.select(
-        "vehicleId",
-        "type",
-        "signalGroup",
-        "unit",
-        F.col("r.timestamp").alias("timestamp"),
-        epoch_to_timestamp(F.col("r.timestamp")).alias("dateTime"),
-        F.col("r.value").alias("value"),
-    ).where(F.col("value").isNotNull())
+    return drop_null_readings(
+        readings.select(
+            "vehicleId",
+            "type",
+            "signalGroup",
+            "unit",
+            F.col("r.timestamp").alias("timestamp"),
+            epoch_to_timestamp(F.col("r.timestamp")).alias("dateTime"),
+            F.col("r.value").alias("value"),
+        )
+    )
 
 
 def unnest_route(docs: DataFrame) -> DataFrame:

@@ -91,3 +91,27 @@ class RawLayer:
 
     def catalog(self) -> SignalCatalog:
         return SignalCatalog.from_frame(read_table(self.spark, self.root, "signal_catalog"))
+
+
+# Temp view name of each feed's raw view.
+RAW_VIEWS = {
+    "claas": "raw_claas_dump",
+    "wialon": "raw_wialon_dump",
+    "fendt_signals": "raw_fendt_data_partitioned",
+    "fendt_gps": "raw_fendt_gps",
+}
+
+
+def register_raw_views(
+    raw: RawLayer, as_of: str | dt.date | None = None, n: int = 3, full_refresh: bool = False
+) -> dict[str, DataFrame]:
+    """Expose each feed as a temp view: the lookback window of a normal run,
+    or every dump on a full refresh (or when no ``as_of`` is given)."""
+    views = {}
+    for feed, view in RAW_VIEWS.items():
+        df = raw.feed(feed)
+        if as_of is not None and not full_refresh:
+            df = scan_recent_dumps(df, as_of, n)
+        df.createOrReplaceTempView(view)
+        views[view] = df
+    return views
