@@ -2,8 +2,9 @@
 
 Each ``<name>.sql`` computes what the job of that name returns, from the raw
 tables registered as views under their own names. Files that read the unified
-table as ``combined`` or the run summary as ``runs`` get both placed in front
-of them as CTEs by :func:`query_text`.
+table as ``combined``, the union of both makers' rows as ``unioned`` or the
+run summary as ``runs`` get those placed in front of them as CTEs by
+:func:`query_text`.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ STANDALONE = (
     "fendt_document_checks",
     "unmapped_vehicles",
     "tracker_run_summary",
+    "union_vendors",
+    "driver_daily_distance",
+    "quarantine_claas_rows",
 )
 
 OVER_OUTPUTS = (
@@ -50,6 +54,10 @@ OVER_OUTPUTS = (
     "latest_vehicle_state",
     "idle_time_daily",
     "coolant_alert_episodes",
+    "gps_quality",
+    "tracker_match_rate",
+    "vehicle_daily_report",
+    "fuel_efficiency_daily",
 )
 
 NAMES = STANDALONE + OVER_OUTPUTS
@@ -61,7 +69,11 @@ def _read(name: str) -> str:
 
 def _over_outputs(body: str) -> str:
     text = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--")).lstrip()
-    head = f"WITH combined AS (\n{_read('unified_telemetry')}\n),\nruns AS (\n{_read('run_summary')}\n)"
+    head = (
+        f"WITH combined AS (\n{_read('unified_telemetry')}\n),\n"
+        f"unioned AS (\n{_read('union_vendors')}\n),\n"
+        f"runs AS (\n{_read('run_summary')}\n)"
+    )
     if text[:4].upper() == "WITH":
         return f"{head},\n{text[4:].lstrip()}"
     return f"{head}\n{text}"
