@@ -151,9 +151,20 @@ def pivot_signals(
     )
 
 
+_LOOKUP_COLUMNS = ["telemetryId", "wialonVehicleId"]
+
+
 def mapping_lookup(mapping: DataFrame) -> DataFrame:
-    """The id mapping as a lookup table (broadcast after a row-count check)."""
-    return lookup_side(mapping.select("telemetryId", "wialonVehicleId"))
+    """The id mapping as a lookup table, broadcast after a row-count check.
+
+    A frame that already is such a lookup is returned as it is, so a job that
+    stages several feeds checks the mapping once.
+    """
+    if getattr(mapping, "_furrow_lookup", False):
+        return mapping
+    lookup = lookup_side(mapping.select(*_LOOKUP_COLUMNS))
+    lookup._furrow_lookup = True
+    return lookup
 
 
 def map_ids(df: DataFrame, mapping: DataFrame, id_text: Column) -> DataFrame:

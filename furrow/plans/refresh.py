@@ -78,15 +78,20 @@ def _after(df: DataFrame, column: str, micros: int | None, epoch_seconds: bool =
 
 
 def empty_staged(raw: RawLayer) -> Staged:
-    """Staging frames with the right schemas and no rows."""
-    none = F.lit(False)
-    return build_staged(
-        raw,
-        claas=raw.claas.where(none),
-        wialon=raw.wialon.where(none),
-        signals=raw.fendt_signals.where(none),
-        gps=raw.fendt_gps.where(none),
-    )
+    """Staging frames with the right schemas and no rows (built once per raw layer)."""
+    cached = raw.__dict__.get("_empty_staged")
+    if cached is None:
+        none = F.lit(False)
+        cached = build_staged(
+            raw,
+            claas=raw.claas.where(none),
+            wialon=raw.wialon.where(none),
+            signals=raw.fendt_signals.where(none),
+            gps=raw.fendt_gps.where(none),
+            mapping=raw.mapping.where(none),
+        )
+        object.__setattr__(raw, "_empty_staged", cached)
+    return cached
 
 
 def stored_staging(raw: RawLayer, store: TableStore) -> Staged:
@@ -130,7 +135,7 @@ def stage_batches(
     raw: RawLayer, store: TableStore, as_of: str | dt.date, n: int = 3, step: Step = _noop
 ) -> None:
     """Append the lookback window's rows past each staging table's mark."""
-    mapping = raw.mapping
+    mapping = st.mapping_lookup(raw.mapping)
     catalog = raw.catalog()
 
     step("stg_claas")

@@ -45,10 +45,11 @@ def build_staged(
     wialon: DataFrame | None = None,
     signals: DataFrame | None = None,
     gps: DataFrame | None = None,
+    mapping: DataFrame | None = None,
 ) -> Staged:
     """Full staging build; pass filtered raw frames to build from a subset of dumps."""
     catalog = raw.catalog()
-    mapping = raw.mapping
+    mapping = st.mapping_lookup(raw.mapping if mapping is None else mapping)
     signals = raw.fendt_signals if signals is None else signals
     gps = raw.fendt_gps if gps is None else gps
     return Staged(

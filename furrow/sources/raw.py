@@ -90,7 +90,12 @@ class RawLayer:
         return read_table(self.spark, self.root, "wialon_mapping")
 
     def catalog(self) -> SignalCatalog:
-        return SignalCatalog.from_frame(read_table(self.spark, self.root, "signal_catalog"))
+        """The signal catalog, read once per raw layer (it defines output columns)."""
+        cached = self.__dict__.get("_catalog")
+        if cached is None:
+            cached = SignalCatalog.from_frame(read_table(self.spark, self.root, "signal_catalog"))
+            object.__setattr__(self, "_catalog", cached)
+        return cached
 
 
 # Temp view name of each feed's raw view.
