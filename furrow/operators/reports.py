@@ -304,60 +304,83 @@ def tracker_match_rate(unioned: DataFrame, stg_wialon: DataFrame) -> DataFrame:
 
 def asof_tracker_enrichment(unioned: DataFrame, stg_wialon: DataFrame, tolerance_s: int = 60) -> DataFrame:
     """Each maker row with the latest tracker row of its tracker at most
-    ``tolerance_s`` earlier.
-
-    A range join written as an equi-join: both sides are cut into buckets of
-    ``tolerance_s``; a maker instant can only match tracker rows of its own
-    bucket or the one before. The choice depends only on (tracker, instant),
-    so it is made once per distinct maker instant and joined back. Candidate
-    pairs per bucket are bounded by the two feeds' sampling rates.
+    ``tolerance_s`` earlier (at the latest instant, the smallest driver,
+    longitude, latitude, speed; NULLs last).
+
+    A sort-based as-of join that emits no candidate pairs: distinct maker
+    instants and tracker rows share one ordered stream per (tracker, UTC day),
+    and ``last(tracker row, ignorenulls)`` over that order carries the latest
+    tracker row forward to each maker instant. Tracker rows of a day's last
+    ``tolerance_s`` are also placed in the next day, so instants just after
+    midnight still see them. Each bucket holds one tracker's day, which its
+    sampling rate bounds. The choice depends only on (tracker, instant), so it
+    is made once per distinct instant and joined back.
     """
     width = tolerance_s * 1_000_000
+    day_us = 86_400 * 1_000_000
     instants = (
         unioned.where(F.col("wialonVehicleId").isNotNull() & F.col("dateTime").isNotNull())
-        .select("wialonVehicleId", "dateTime")
+        .select(F.col("wialonVehicleId").alias("_tid"), F.col("dateTime").alias("_at"))
         .distinct()
-        .withColumn("_us", F.unix_micros("dateTime"))
-        .withColumn("_b", F.floor(F.col("_us") / F.lit(width)))
+        .withColumn("_us", F.unix_micros("_at"))
+        .withColumn("_day", F.floor(F.col("_us") / F.lit(day_us)))
+        .withColumn("_kind", F.lit(1))
+        .withColumn("_w", F.lit(None).cast(
+            "struct<us:bigint,driverId:bigint,lon:double,lat:double,speed:double>"
+        ))
     )
-    instants = instants.withColumn("_bb", F.explode(F.array(F.col("_b"), F.col("_b") - 1)))
     w = (
-        stg_wialon.select(
+        stg_wialon.where(F.col("vehicleId").isNotNull() & F.col("dateTime").isNotNull())
+        .select(
             F.col("vehicleId").alias("_tid"),
-            F.col("dateTime").alias("_wdt"),
+            F.unix_micros("dateTime").alias("_us"),
             "driverId",
             "gpsLongitude",
             "gpsLatitude",
             "vehicleSpeed",
         )
         .distinct()
-        .withColumn("_wus", F.unix_micros("_wdt"))
-        .withColumn("_bb", F.floor(F.col("_wus") / F.lit(width)))
-    )
-    pairs = instants.join(
-        w,
-        (instants["wialonVehicleId"] == w["_tid"]) & (instants["_bb"] == w["_bb"]),
-        "inner",
-    ).where((F.col("_wus") <= F.col("_us")) & (F.col("_wus") >= F.col("_us") - F.lit(width)))
-    rank = Window.partitionBy("wialonVehicleId", "dateTime").orderBy(
-        F.col("_wus").desc(),
-        F.col("driverId").asc_nulls_last(),
-        F.col("gpsLongitude").asc_nulls_last(),
-        F.col("gpsLatitude").asc_nulls_last(),
-        F.col("vehicleSpeed").asc_nulls_last(),
-    )
-    chosen = (
-        pairs.withColumn("_r", F.row_number().over(rank))
-        .where(F.col("_r") == 1)
-        .select(
-            "wialonVehicleId",
-            "dateTime",
-            F.col("gpsLongitude").alias("wialonGpsLongitude"),
-            F.col("gpsLatitude").alias("wialonGpsLatitude"),
-            "driverId",
-            "vehicleSpeed",
-            ((F.col("_us") - F.col("_wus")) / F.lit(1_000_000.0)).alias("lag_seconds"),
-        )
+    )
+    own_day = F.floor(F.col("_us") / F.lit(day_us))
+    next_day = F.floor((F.col("_us") + F.lit(width)) / F.lit(day_us))
+    w = w.withColumn(
+        "_day", F.explode(F.array_distinct(F.array(own_day, next_day)))
+    ).select(
+        "_tid",
+        F.lit(None).cast("timestamp").alias("_at"),
+        "_us",
+        "_day",
+        F.lit(0).alias("_kind"),
+        F.struct(
+            F.col("_us").alias("us"),
+            F.col("driverId").alias("driverId"),
+            F.col("gpsLongitude").alias("lon"),
+            F.col("gpsLatitude").alias("lat"),
+            F.col("vehicleSpeed").alias("speed"),
+        ).alias("_w"),
+    )
+    stream = instants.select("_tid", "_at", "_us", "_day", "_kind", "_w").unionByName(w)
+    # Tracker rows before maker instants at the same time; among tracker rows
+    # of one instant the preferred one (smallest values, NULLs last) comes last.
+    order = Window.partitionBy("_tid", "_day").orderBy(
+        F.col("_us"),
+        F.col("_kind"),
+        F.col("_w.driverId").desc_nulls_first(),
+        F.col("_w.lon").desc_nulls_first(),
+        F.col("_w.lat").desc_nulls_first(),
+        F.col("_w.speed").desc_nulls_first(),
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = stream.withColumn("_last", F.last("_w", ignorenulls=True).over(order))
+    chosen = carried.where(
+        (F.col("_kind") == 1) & (F.col("_last.us") >= F.col("_us") - F.lit(width))
+    ).select(
+        F.col("_tid").alias("wialonVehicleId"),
+        F.col("_at").alias("dateTime"),
+        F.col("_last.lon").alias("wialonGpsLongitude"),
+        F.col("_last.lat").alias("wialonGpsLatitude"),
+        F.col("_last.driverId").alias("driverId"),
+        F.col("_last.speed").alias("vehicleSpeed"),
+        ((F.col("_us") - F.col("_last.us")) / F.lit(1_000_000.0)).alias("lag_seconds"),
     )
     return unioned.select("vehicleId", "vendor", "wialonVehicleId", "dateTime").join(
         chosen, ["wialonVehicleId", "dateTime"], "left"
