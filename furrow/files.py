@@ -63,3 +63,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def glob_parents(spark: SparkSession, pattern: str) -> set[str]:
+    """Names of the folders holding a file that matches ``pattern`` (one listing call)."""
+    fs, p = _hadoop_path(spark, pattern)
+    found = fs.globStatus(p)
+    if found is None:
+        return set()
+    return {s.getPath().getParent().getName() for s in found}

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.files import list_children, path_exists, read_text, write_text
+from furrow.files import glob_parents, list_children, read_text, write_text
 
 _SEGMENT = re.compile(r"^(\d{9})-(base|append)(?:-([A-Za-z0-9]+))?$")
 
@@ -48,15 +48,18 @@ class TableStore:
         return f"{self.root.rstrip('/')}/{name}"
 
     def segments(self, name: str) -> list[Segment]:
+        """All segment folders of a table, with whether each is committed.
+
+        Two listing calls per table, however many segments it has.
+        """
         base = self.table_path(name)
+        committed = glob_parents(self.spark, f"{base}/*/_SUCCESS")
         out = []
         for child in list_children(self.spark, base):
             m = _SEGMENT.match(child)
             if not m:
                 continue
-            path = f"{base}/{child}"
-            committed = path_exists(self.spark, f"{path}/_SUCCESS")
-            out.append(Segment(int(m.group(1)), m.group(2), path, committed, m.group(3)))
+            out.append(Segment(int(m.group(1)), m.group(2), f"{base}/{child}", child in committed, m.group(3)))
         return sorted(out, key=lambda s: s.seq)
 
     def live_segments(self, name: str) -> list[Segment]:
@@ -97,6 +100,12 @@ class TableStore:
         """Publish ``df`` as one more batch of the table, atomically."""
         return self._write(df, name, "append", sort_by)
 
+    def compact(self, name: str, sort_by: list[str] | None = None) -> str | None:
+        """Publish the live table as one base segment (same rows, fewer files),
+        so reads and mark lookups stay cheap after many daily appends."""
+        df = self.read(name)
+        return None if df is None else self.replace(df, name, sort_by)
+
     def append_once(self, df: DataFrame, name: str, token: str) -> str | None:
         """Append ``df`` unless a committed segment tagged ``token`` exists."""
         if any(s.committed and s.token == token for s in self.segments(name)):

@@ -44,6 +44,11 @@ def test_store_publishes_only_committed_segments(spark):
     assert [r.x for r in s.read("t").collect()] == [7]
     merge_upsert(s, "t", spark.createDataFrame([(7,), (8,)], "x long"), ["x"])
     assert sorted(r.x for r in s.read("t").collect()) == [7, 8]
+    s.append(spark.createDataFrame([(9,)], "x long"), "t")
+    s.compact("t")
+    assert len(s.live_segments("t")) == 1
+    assert sorted(r.x for r in s.read("t").collect()) == [7, 8, 9]
+    assert s.column_max("t", "x", F.col("x")) == 9
 
 
 def test_after_high_water_counts_strictly_after_the_mark(spark):
@@ -96,5 +101,5 @@ def test_quarantine_reasons_in_check_order(spark):
 
 
 def test_trim_space_removes_no_break_spaces(spark):
-    df = spark.createDataFrame([(" ab c \t",)], "s string")
+    df = spark.createDataFrame([("\u00a0 ab c \t\u00a0",)], "s string")
     assert df.select(audit.trim_space(F.col("s")).alias("t")).first().t == "ab c"
