@@ -99,10 +99,15 @@ def unnest_route(docs: DataFrame) -> DataFrame:
 
 
 def usable_fixes(fixes: DataFrame) -> DataFrame:
-    """Fixes that can attach to a reading: a longitude is present; no repeats."""
+    """Fixes that can attach to a reading: a longitude is present; no repeats.
+
+    Partitioned by (machine, second) before the dedup, so the dedup and the
+    join with the readings share one exchange of the fixes.
+    """
     return (
         fixes.where(F.col("gpsLongitude").isNotNull())
         .select("vehicleId", "timestamp", "gpsLongitude", "gpsLatitude")
+        .repartition("vehicleId", "timestamp")
         .distinct()
     )
 
