@@ -426,3 +426,52 @@ def latest_vehicle_state(combined: DataFrame) -> DataFrame:
         "engineSpeedRpm",
         "fuelLevelPct",
     )
+
+
+# Run gap thresholds compared by the gap sensitivity report (seconds).
+GAP_CHOICES = (300, 900, 1800)
+
+
+def run_gap_sensitivity(combined: DataFrame, gaps: tuple[int, ...] = GAP_CHOICES) -> DataFrame:
+    """Runs and kilometres per vehicle and run start date for several gap
+    thresholds, to see how much the run count depends on the 15-minute rule.
+
+    The six event columns are checkpointed once (lineage cut in the shared
+    checkpoint folder), so the unified table is not rebuilt per threshold.
+    """
+    from furrow.operators.runs import EVENT_COLUMNS, summarize_runs
+    from furrow.session import shared_root
+
+    shared_root(combined.sparkSession)
+    combined = combined.select(*EVENT_COLUMNS).checkpoint()
+    parts = []
+    for gap in gaps:
+        runs = summarize_runs(combined, gap_s=gap)
+        parts.append(
+            runs.groupBy("vehicleId", "vendor", "date").agg(
+                F.count(F.lit(1)).cast("long").alias("runs"), F.sum("distanceTraveledKm").alias("km")
+            ).withColumn("gap_s", F.lit(gap))
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("vehicleId", "vendor", "date", "gap_s", "runs", "km")
+
+
+def weekly_utilization(runs: DataFrame, idle: DataFrame) -> DataFrame:
+    """Per vehicle and ISO week (starting Monday): runs, kilometres, hours in
+    runs and engine-on hours, for maintenance and fleet planning."""
+    week = F.date_trunc("week", F.col("date")).cast("date")
+    r = runs.where(F.col("date").isNotNull()).groupBy("vehicleId", "vendor", week.alias("week_start")).agg(
+        F.count(F.lit(1)).cast("long").alias("runs"),
+        F.sum("distanceTraveledKm").alias("km"),
+        (F.sum(_seconds_between(F.col("runEndDatetime"), F.col("runStartDatetime"))) / 3600.0).alias("run_hours"),
+    )
+    e = idle.where(F.col("date").isNotNull()).groupBy("vehicleId", "vendor", week.alias("week_start")).agg(
+        (F.sum("engine_on_seconds") / 3600.0).alias("engine_on_hours")
+    )
+    keys = ["vehicleId", "vendor", "week_start"]
+    e = e.select(*[F.col(k).alias(f"_e_{k}") for k in keys], "engine_on_hours")
+    return r.join(e, [r[k].eqNullSafe(e[f"_e_{k}"]) for k in keys], "full").select(
+        *[F.coalesce(r[k], e[f"_e_{k}"]).alias(k) for k in keys], "runs", "km", "run_hours", "engine_on_hours"
+    )

@@ -95,3 +95,14 @@ def asof_tracker_enrichment(spark: SparkSession, root: str) -> DataFrame:
 def latest_vehicle_state(spark: SparkSession, root: str) -> DataFrame:
     """Each vehicle's last known time, position and key signals."""
     return rp.latest_vehicle_state(build_staged(layer(spark, root)).combined())
+
+
+def run_gap_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Runs and kilometres per vehicle and day under gaps of 300, 900 and 1800 s."""
+    return rp.run_gap_sensitivity(build_staged(layer(spark, root)).combined())
+
+
+def fleet_weekly_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Runs, kilometres, run hours and engine-on hours per vehicle and ISO week."""
+    combined = build_staged(layer(spark, root)).combined()
+    return rp.weekly_utilization(summarize_runs(combined), rp.idle_time_daily(combined))
