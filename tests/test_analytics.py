@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -15,7 +16,7 @@ from furrow.functions import EARTH_RADIUS_M
 from furrow.operators import graph, stays
 from furrow.plans import analytics, reports, telemetry
 
-SF = "sf0.01"
+SF = os.environ.get("FURROW_TEST_SCALE", "sf0.01")
 
 
 def hav(lon1, lat1, lon2, lat2):
@@ -64,7 +65,9 @@ def test_yard_clusters_match_pairwise_linking(spark):
     for i in range(len(pts)):
         groups[uf.find(i)].append(pts[i])
     want = sorted(
-        (min((p[0], p[1]) for p in g), len(g), len({p[2] for p in g})) for g in groups.values() if len(g) >= 3
+        (min((p[0], p[1]) for p in g), len(g), len({p[2] for p in g if p[2] is not None}))
+        for g in groups.values()
+        if len(g) >= 3
     )
     got = sorted(
         ((r.anchor_lon, r.anchor_lat), r.points, r.vehicles) for r in analytics.yard_clusters(spark, root).collect()
@@ -191,6 +194,7 @@ def test_area_cells_within_five_percent(spark, combined):
     assert len(exact) == len(got)
     lookup = {(r.vehicleId, r.vendor, r.date): r.cells_estimate for r in got.itertuples()}
     for key, n in exact.items():
+        key = tuple(None if isinstance(k, float) and math.isnan(k) else k for k in key)
         assert abs(lookup[key] - n) <= 0.05 * n
 
 
