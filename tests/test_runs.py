@@ -94,7 +94,7 @@ def test_previous_fix_takes_nulls_as_they_are(spark):
 
 
 def plain_sessions(df, gap):
-    """Reference numbering with one window over each whole key."""
+    """Expected numbering from one window over each whole key."""
     w = Window.partitionBy("k").orderBy("t", "x")
     prev = F.lag("t").over(w)
     start = prev.isNull() | F.col("t").isNull() | ((F.col("t") - prev) > gap)
