@@ -80,11 +80,44 @@ def driver_vehicle_groups(raw_wialon: DataFrame) -> DataFrame:
 # within 100 m of each other and belong to one cluster.
 CELL_DEG = 0.0006
 _M_PER_DEG = 2 * math.pi * EARTH_RADIUS_M / 360.0
-_CELL_OFFSET = 1 << 20
 
 
-def _cell_id(i: Column, j: Column) -> Column:
-    return (i + F.lit(_CELL_OFFSET)) * F.lit(1 << 21) + (j + F.lit(_CELL_OFFSET))
+# Sub-cells refine a pair of cells whose point boxes leave the link in doubt.
+SUB_CELLS = 8
+
+
+def _cell_id(i: Column, j: Column, bits: int = 21) -> Column:
+    offset = 1 << (bits - 1)
+    return (i + F.lit(offset)) * F.lit(1 << bits) + (j + F.lit(offset))
+
+
+def _box_verdict(radius_m: float) -> Column:
+    """'in' when every point of box (x0..x1, y0..y1) is within the radius of
+    every point of box (u0..u1, v0..v1), 'out' when none is, else 'check'.
+
+    Planar bounds with the cosine at the box edges and a 1% margin, which is
+    safe at these distances."""
+    max_abs_lat = F.greatest(F.abs("y0"), F.abs("y1"), F.abs("v0"), F.abs("v1"))
+    min_abs_lat = F.least(F.abs("y0"), F.abs("y1"), F.abs("v0"), F.abs("v1"))
+    m = F.lit(_M_PER_DEG)
+    gap_y = F.greatest(F.lit(0.0), F.col("v0") - F.col("y1"), F.col("y0") - F.col("v1")) * m
+    gap_x = F.greatest(F.lit(0.0), F.col("u0") - F.col("x1"), F.col("x0") - F.col("u1")) * m * F.cos(F.radians(max_abs_lat))
+    span_y = (F.greatest(F.col("y1"), F.col("v1")) - F.least(F.col("y0"), F.col("v0"))) * m
+    span_x = (F.greatest(F.col("x1"), F.col("u1")) - F.least(F.col("x0"), F.col("u0"))) * m * F.cos(F.radians(min_abs_lat))
+    near = F.sqrt(gap_x * gap_x + gap_y * gap_y)
+    far = F.sqrt(span_x * span_x + span_y * span_y)
+    return (
+        F.when(far * F.lit(1.01) < F.lit(radius_m), F.lit("in"))
+        .when(near * F.lit(0.99) > F.lit(radius_m), F.lit("out"))
+        .otherwise(F.lit("check"))
+    )
+
+
+def _boxes(df: DataFrame, keys: list[str], prefix: tuple[str, str, str, str]) -> DataFrame:
+    x0, x1, y0, y1 = prefix
+    return df.groupBy(*keys).agg(
+        F.min("lon").alias(x0), F.max("lon").alias(x1), F.min("lat").alias(y0), F.max("lat").alias(y1)
+    )
 
 
 def proximity_clusters(points: DataFrame, radius_m: float = 100.0) -> DataFrame:
@@ -93,9 +126,10 @@ def proximity_clusters(points: DataFrame, radius_m: float = 100.0) -> DataFrame:
 
     Points of one grid cell are linked without comparing them. Two cells are
     compared only if they can be within the radius; a pair is linked at once
-    when their point boxes are surely within it, dropped when surely beyond
-    it, and only otherwise compared point by point (points already reduced
-    to distinct positions, whose number per cell the GPS resolution bounds).
+    when their point boxes are surely within it and dropped when surely
+    beyond it. Pairs still in doubt are refined through sub-cells the same
+    way, and only sub-cell pairs still in doubt compare their points (already
+    reduced to distinct positions) one by one.
     """
     if radius_m > 100.0:
         raise ValueError("the grid links points within at most 100 m")
@@ -107,9 +141,7 @@ def proximity_clusters(points: DataFrame, radius_m: float = 100.0) -> DataFrame:
         "_j", F.floor(F.col("lon") / lat_span).cast("long")
     ).withColumn("_cell", _cell_id(F.col("_i"), F.col("_j")))
     pos = p.select("_cell", "_i", "_j", "lon", "lat").distinct()
-    boxes = pos.groupBy("_cell", "_i", "_j").agg(
-        F.min("lon").alias("x0"), F.max("lon").alias("x1"), F.min("lat").alias("y0"), F.max("lat").alias("y1")
-    )
+    boxes = _boxes(pos, ["_cell", "_i", "_j"], ("x0", "x1", "y0", "y1"))
     # Neighbour offsets that can reach within the radius: 2 rows up or down;
     # columns as far as the radius spans at the cell row's poleward edge.
     pole_lat = F.greatest(F.abs(F.col("_i") * lat_span), F.abs((F.col("_i") + 1) * lat_span))
@@ -128,28 +160,37 @@ def proximity_clusters(points: DataFrame, radius_m: float = 100.0) -> DataFrame:
         F.col("x0").alias("u0"), F.col("x1").alias("u1"), F.col("y0").alias("v0"), F.col("y1").alias("v1"),
     )
     pairs = cand.join(b2, "_other")
-    max_abs_lat = F.greatest(F.abs("y0"), F.abs("y1"), F.abs("v0"), F.abs("v1"))
-    min_abs_lat = F.least(F.abs("y0"), F.abs("y1"), F.abs("v0"), F.abs("v1"))
-    gap_y = F.greatest(F.lit(0.0), F.col("v0") - F.col("y1"), F.col("y0") - F.col("v1")) * F.lit(_M_PER_DEG)
-    gap_x = F.greatest(F.lit(0.0), F.col("u0") - F.col("x1"), F.col("x0") - F.col("u1")) * F.lit(_M_PER_DEG) * F.cos(F.radians(max_abs_lat))
-    span_y = (F.greatest(F.col("y1"), F.col("v1")) - F.least(F.col("y0"), F.col("v0"))) * F.lit(_M_PER_DEG)
-    span_x = (F.greatest(F.col("x1"), F.col("u1")) - F.least(F.col("x0"), F.col("u0"))) * F.lit(_M_PER_DEG) * F.cos(F.radians(min_abs_lat))
-    near = F.sqrt(gap_x * gap_x + gap_y * gap_y)
-    far = F.sqrt(span_x * span_x + span_y * span_y)
-    sure_in = far * F.lit(1.01) < F.lit(radius_m)
-    sure_out = near * F.lit(0.99) > F.lit(radius_m)
-    classified = pairs.select("_cell", "_other", F.when(sure_in, "in").when(sure_out, "out").otherwise("check").alias("k"))
+    classified = pairs.select("_cell", "_other", _box_verdict(radius_m).alias("k"))
     linked = classified.where(F.col("k") == "in").select(F.col("_cell").alias("src"), F.col("_other").alias("dst"))
     check = classified.where(F.col("k") == "check").select("_cell", "_other")
-    a = pos.select("_cell", F.col("lon").alias("ax"), F.col("lat").alias("ay"))
-    b = pos.select(F.col("_cell").alias("_other"), F.col("lon").alias("bx"), F.col("lat").alias("by"))
+
+    # Cell pairs in doubt: compare their sub-cells (at most SUB_CELLS^2 each
+    # side) the same way; any sure sub-cell link links the cells, and points
+    # are compared only inside sub-cell pairs still in doubt.
+    sub_deg = F.lit(CELL_DEG / SUB_CELLS)
+    sub = pos.withColumn(
+        "_s",
+        _cell_id(F.floor(F.col("lat") / sub_deg).cast("long"), F.floor(F.col("lon") / sub_deg).cast("long"), bits=24),
+    )
+    sa = _boxes(sub, ["_cell", "_s"], ("x0", "x1", "y0", "y1")).withColumnRenamed("_s", "_sa")
+    sb = _boxes(sub, ["_cell", "_s"], ("u0", "u1", "v0", "v1")).withColumnRenamed("_s", "_sb").withColumnRenamed(
+        "_cell", "_other"
+    )
+    sub_pairs = check.join(sa, "_cell").join(sb, "_other").select(
+        "_cell", "_other", "_sa", "_sb", _box_verdict(radius_m).alias("k")
+    )
+    sub_linked = sub_pairs.where(F.col("k") == "in").select("_cell", "_other").distinct()
+    doubt = sub_pairs.where(F.col("k") == "check").join(sub_linked, ["_cell", "_other"], "left_anti")
+    a = sub.select("_cell", F.col("_s").alias("_sa"), F.col("lon").alias("ax"), F.col("lat").alias("ay"))
+    b = sub.select(F.col("_cell").alias("_other"), F.col("_s").alias("_sb"), F.col("lon").alias("bx"), F.col("lat").alias("by"))
     close = (
-        check.join(a, "_cell")
-        .join(b, "_other")
+        doubt.join(a, ["_cell", "_sa"])
+        .join(b, ["_other", "_sb"])
         .where(haversine_m(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")) <= F.lit(radius_m))
         .select(F.col("_cell").alias("src"), F.col("_other").alias("dst"))
         .distinct()
     )
+    linked = linked.unionByName(sub_linked.select(F.col("_cell").alias("src"), F.col("_other").alias("dst")))
     self_loops = boxes.select(F.col("_cell").alias("src"), F.col("_cell").alias("dst"))
     comp = connected_components(linked.unionByName(close).unionByName(self_loops))
     return p.join(comp.withColumnRenamed("node", "_cell"), "_cell").drop("_i", "_j")

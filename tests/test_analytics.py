@@ -239,3 +239,21 @@ def test_asof_enrichment_matches_a_scan(spark):
     ]
     norm = lambda rows: sorted(((a, b, None if c is None or (isinstance(c, float) and math.isnan(c)) else int(c), d) for a, b, c, d in rows), key=str)
     assert norm(got) == norm(want)
+
+
+def test_proximity_links_exactly_at_the_radius(spark):
+    # a small cloud, one point 99.5 m east of its eastmost point (linked) and
+    # one point 100.5 m further east of that one (not linked)
+    lat = 50.0
+    deg_per_m = 1.0 / (EARTH_RADIUS_M * math.pi / 180 * math.cos(math.radians(lat)))
+    cloud = [(10.0 + i * 2e-6, lat + (i % 3) * 1e-6) for i in range(7)]
+    east = max(p[0] for p in cloud)
+    near = (east + 99.5 * deg_per_m, lat)
+    far = (near[0] + 100.5 * deg_per_m, lat)
+    assert hav(east, lat, near[0], near[1]) <= 100.0 < hav(near[0], near[1], far[0], far[1])
+    rows = [(x, y, "v") for x, y in cloud + [near, far]]
+    comps = {(r.lon, r.lat): r.component for r in graph.proximity_clusters(
+        spark.createDataFrame(rows, "lon double, lat double, vehicleId string")
+    ).collect()}
+    assert comps[near] == comps[cloud[0]]
+    assert comps[far] != comps[near]
