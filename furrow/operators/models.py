@@ -200,6 +200,10 @@ def fuel_forecast(daily_fuel: DataFrame, daily_distance: DataFrame, alpha: float
     )
 
 
+# Largest number of vehicles whose centres are broadcast to the points.
+CENTRE_ROWS = 250_000
+
+
 def kmeans_fields(combined: DataFrame, k: int = 4, iterations: int = 12) -> DataFrame:
     """Per-vehicle k-means of working positions (engine running, moving at
     field speed), by Lloyd iterations on DataFrames.
@@ -229,7 +233,8 @@ def kmeans_fields(combined: DataFrame, k: int = 4, iterations: int = 12) -> Data
     )
 
     def assign(points: DataFrame, cs: DataFrame) -> DataFrame:
-        j = points.join(lookup_side(cs), "vehicleId")
+        # one row of k centres per vehicle; broadcast for fleets up to CENTRE_ROWS vehicles
+        j = points.join(lookup_side(cs, CENTRE_ROWS), "vehicleId")
         scored = F.transform(
             F.col("c"),
             lambda c: F.struct(
