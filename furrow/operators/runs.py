@@ -35,12 +35,14 @@ def event_order() -> list[Column]:
 
 def event_buckets() -> list[Column]:
     """UTC day of the timestamp; events without a time (each its own run) are
-    spread by longitude, which is the next order column for them because a
-    missing timestamp always comes with a missing dateTime."""
+    spread by longitude and then latitude, the next order columns for them
+    because a missing timestamp always comes with a missing dateTime."""
     ts = F.col("timestamp")
+    lon = F.col("gpsLongitude")
     return [
         day_bucket(ts),
-        F.when(ts.isNull(), F.floor(F.col("gpsLongitude") * F.lit(1000))),
+        F.when(ts.isNull(), F.floor(lon * F.lit(1000))),
+        F.when(ts.isNull() & lon.isNull(), F.floor(F.col("gpsLatitude") * F.lit(1000))),
     ]
 
 
