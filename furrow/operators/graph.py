@@ -18,38 +18,33 @@ from pyspark.sql import functions as F
 from furrow.functions import EARTH_RADIUS_M, haversine_m
 from furrow.session import shared_root
 
-MAX_ROUNDS = 200
 
-
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of an undirected edge list (src, dst)
-    of longs; the component is its smallest node id."""
+    of longs; the component is its smallest node id.
+
+    Runs until no label changes, however long the chains are."""
     shared_root(edges.sparkSession)
-    e = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    e = e.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = nodes.join(
-        e.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m")), "node", "left"
-    ).select("node", F.least("node", F.coalesce("m", "node")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = both.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct().checkpoint()
+    links = both.where(F.col("src") != F.col("dst"))
+    labels = both.groupBy(F.col("src").alias("node")).agg(F.min(F.least("src", "dst")).alias("label")).checkpoint()
+    while True:
         # neighbours' labels
         spread = (
-            e.join(labels.withColumnRenamed("node", "dst"), "dst")
+            links.join(labels.withColumnRenamed("node", "dst"), "dst")
             .groupBy(F.col("src").alias("node"))
-            .agg(F.min("label").alias("nl"))
+            .agg(F.min("label").alias("near"))
         )
         step = labels.join(spread, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+            "node", F.col("label").alias("old"), F.least("label", "near").alias("label")
         )
         # pointer jumping: adopt the label of the label
-        jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
-        ).checkpoint()
-        changed = jump.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = jump
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+        target = step.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        jump = step.join(target, "label", "left").select("node", "old", F.least("label", "further").alias("label")).checkpoint()
+        labels = jump.select("node", "label")
+        if jump.where(F.col("old") != F.col("label")).isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def driver_vehicle_groups(raw_wialon: DataFrame) -> DataFrame:
