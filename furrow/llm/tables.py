@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from furrow.session import fresh_folder
 
@@ -42,3 +43,18 @@ def runs_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
             last = keys[start]
     if held:
         yield pa.Table.from_batches(held)
+
+
+def paired_tasks(members: DataFrame, size: int) -> DataFrame:
+    """Tasks in which all members of each component meet two by two.
+
+    ``members`` has node, component and n, the size of the node. Components
+    over ``size`` are split into blocks, and every two blocks share a task, so
+    each task holds about ``2 * size`` at most. Returns (node, task), a row for
+    each task that a node goes to."""
+    blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / F.lit(size)).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    tasks = F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64("component", F.least(other, own), F.greatest(other, own))
+    )
+    return members.join(blocks, "component").select("node", F.explode(tasks).alias("task"))
