@@ -4,4 +4,62 @@ Each stage takes the documents that the one before it kept, as written to
 Parquet, and returns documents again; the last returns packed sequences.
 """
 
-STAGES = []
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from furrow.llm.line_dedup import without_repeated_lines
+from furrow.llm.mixing import mixed_sources
+from furrow.llm.near_duplicates import near_duplicates
+from furrow.llm.packing import packed, tokenized_pieces
+from furrow.llm.quality import quality_scores
+from furrow.llm.tables import stored, table
+
+
+def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality classifier accepts."""
+    return quality_scores(docs, table(spark, sf_dir, "labels")).where("accepted").select(*docs.columns)
+
+
+def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without lines that repeat earlier ones; those left without any words go."""
+    cleaned = without_repeated_lines(docs)
+    emptied = (F.col("removed_lines") > 0) & ~F.col("text").rlike(r"\S")
+    return cleaned.where(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+
+
+def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near-duplicates."""
+    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_doc")).distinct()
+    named = docs.join(kept, F.col("doc_id") == F.col("_doc"), "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(docs.where(F.col("doc_id").isNull())).select(*docs.columns)
+
+
+def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Every document at least once, small sources up to 1.5 times as often as the largest."""
+    return mixed_sources(docs).select(*docs.columns)
+
+
+def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token pieces with their places in sequences of 1,024 tokens."""
+    return packed(tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+
+
+STAGES = [
+    ("quality", good_documents),
+    ("line dedup", distinct_lines),
+    ("near duplicates", distinct_documents),
+    ("source mix", mixed_documents),
+    ("packing", training_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents of a folder."""
+    docs = table(spark, sf_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return STAGES[-1][1](spark, docs, sf_dir)
