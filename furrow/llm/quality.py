@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from furrow.llm.tables import stored, table
 
@@ -42,7 +43,7 @@ def measures(text: bytes | None) -> np.ndarray:
     return np.array([np.log1p(count) / 10, len(set(words)) / count, *classes, min(3.0, size / count / 10)])
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(ArrayType(DoubleType()))
 def _measured(texts: pd.Series) -> pd.Series:
     return texts.map(measures)
 
