@@ -9,10 +9,10 @@ through others, form a group whose name is its smallest ``doc_id``.
    collections of ``bands`` short bands are computed once, and every pair of
    one band from each collection keys a table. ``bands ** 2`` tables cost only
    ``2 * bands`` bands of minhashes.
-3. Within a table key, documents are sorted by a small sketch and only
-   neighbours with similar sketches are joined, so a key shared by very many
-   documents costs a sort, never all its pairs. The joined documents form
-   families that hold every probable link.
+3. Within a table key, documents are sorted by a small sketch, and each run of
+   neighbours with similar sketches is joined to its smallest document, so a
+   key shared by very many documents costs a sort, never all its pairs. The
+   joined documents form families that hold every probable link.
 4. Each family is compared on full shingle sets. Large families are split into
    blocks, and every two blocks meet in a task of bounded size, so no link is
    lost and no task holds an unbounded family.
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.shingles import mixed, shingle_set
-from furrow.llm.tables import runs_of, stored, table
+from furrow.llm.tables import paired_tasks, runs_of, stored, table
 from furrow.operators.graph import connected_components
 
 WIDTH = 5
@@ -116,8 +116,11 @@ def _table_rows(bands: int):
     return run
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between sorted neighbours of one key whose sketches agree."""
+def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links from each run of similar neighbours under one key to its smallest document.
+
+    The smallest document of a large family is the same for most keys, so few
+    distinct links remain."""
     held = None
     for batch in batches:
         if not batch.num_rows:
@@ -126,14 +129,15 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held is not None:
             now = np.concatenate([held, now], axis=1)
         held = now[:, -1:].copy()
-        same = now[0, 1:] == now[0, :-1]
-        left, right = now[:, :-1][:, same], now[:, 1:][:, same]
-        differing = np.zeros(left.shape[1], dtype=np.uint8)
+        differing = np.zeros(now.shape[1] - 1, dtype=np.uint8)
         for half in (1, 2):
-            x = (left[half] ^ right[half]).view(np.uint64)
+            x = (now[half, 1:] ^ now[half, :-1]).view(np.uint64)
             differing += np.bitwise_count((x | x >> np.uint64(1) | x >> np.uint64(2) | x >> np.uint64(3)) & _NIBBLES)
-        near = (differing <= SKETCH - AGREE) & (left[3] != right[3])
-        pairs = np.unique(np.sort(np.stack([left[3][near], right[3][near]]), axis=0), axis=1)
+        apart = (now[0, 1:] != now[0, :-1]) | (differing > SKETCH - AGREE)
+        starts = np.concatenate([[0], np.flatnonzero(apart) + 1])
+        smallest = np.repeat(np.minimum.reduceat(now[3], starts), np.diff(np.append(starts, now.shape[1])))
+        linked = smallest != now[3]
+        pairs = np.unique(np.stack([smallest[linked], now[3][linked]]), axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["src", "dst"])
 
 
@@ -204,16 +208,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, bands: int = 10, block_s
     signed = named.join(first.select("set_key", "doc_id"), ["set_key", "doc_id"], "left_semi")
     rows = signed.select("doc_id", "signature").mapInArrow(_table_rows(bands), "key long, high long, low long, doc_id long")
     shuffled = rows.repartition("key").sortWithinPartitions("key", "high", "low", "doc_id")
-    families = connected_components(shuffled.mapInArrow(_neighbours, "src long, dst long"))
+    families = connected_components(shuffled.mapInArrow(_families, "src long, dst long"))
 
     # Full comparison, in tasks of two blocks each.
     members = families.join(first.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_shingles").alias("n")), "node")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / F.lit(block_shingles)).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    meetings = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64("component", F.least(other, block), F.greatest(other, block))
-    )
-    tasks = members.join(blocks, "component").select(F.col("node").alias("doc_id"), F.explode(meetings).alias("task"))
+    tasks = paired_tasks(members, block_shingles).withColumnRenamed("node", "doc_id")
     compared = texts.join(tasks, "doc_id").select("task", "doc_id", "text").repartition("task").sortWithinPartitions("task", "doc_id")
     groups = connected_components(compared.mapInArrow(_compare(percent), "src long, dst long"))
 
