@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm.shingles import distinct, mixed, word_hashes
+from furrow.llm.shingles import distinct, located_words, mixed, word_hashes
 from furrow.llm.tables import paired_tasks, runs_of, stored, table
 from furrow.operators.graph import connected_components
 
@@ -37,14 +37,6 @@ _BUCKET_SHIFT = np.uint64(48)
 _ONE, _SIX_BITS = np.uint64(1), np.uint64(63)
 
 
-def _line_sets(text: bytes | None) -> Iterator[tuple[int, np.ndarray]]:
-    """(line number, sorted distinct word hashes) of every line with words."""
-    for number, line in enumerate((text or b"").split(b"\n")):
-        words = word_hashes(line)
-        if len(words):
-            yield number, distinct(mixed(words))
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(BUCKETS, dtype=np.int64)
     for batch in batches:
@@ -54,46 +46,70 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
 
+def _line_sets(text: bytes, counts: np.ndarray, percent: int, min_words: int) -> tuple[np.ndarray, ...] | None:
+    """Per line with enough words: number, key, size, bitmap, prefix length;
+    and the prefix words of all lines in one array."""
+    words, starts = located_words(text)
+    if len(words) < min_words:
+        return None
+    words = mixed(words)
+    number = np.searchsorted(np.flatnonzero(np.frombuffer(text, np.uint8) == 10), starts)
+    # By line, then from rare to frequent; equal words end up side by side.
+    order = np.lexsort((words, counts[(words >> _BUCKET_SHIFT).astype(np.int64)], number))
+    words, number = words[order], number[order]
+    new = np.ones(len(words), dtype=bool)
+    new[1:] = (words[1:] != words[:-1]) | (number[1:] != number[:-1])
+    words, number = words[new], number[new]
+    sizes = np.bincount(number)
+    enough = (sizes >= min_words)[number]
+    words, number = words[enough], number[enough]
+    if not len(words):
+        return None
+    first = np.concatenate([[0], np.flatnonzero(number[1:] != number[:-1]) + 1])
+    lines = number[first]
+    sizes = sizes[lines]
+    prefix = sizes + (-percent * sizes) // 100 + 1
+    place = np.arange(len(words)) - np.repeat(first, sizes)
+    # Each word flips one of 64 bits.
+    bits = np.bitwise_xor.reduceat(_ONE << (words & _SIX_BITS), first)
+    key = np.add.reduceat(mixed(words + np.repeat(sizes, sizes).astype(np.uint64)), first)
+    return lines, key, sizes, bits, prefix, words[place < np.repeat(prefix, sizes)]
+
+
 def _described(counts: np.ndarray, percent: int, min_words: int):
     """A row per line: its set as a key, size, bitmap and rarest words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            ids, found = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                for number, words in _line_sets(text.as_py()):
-                    size = len(words)
-                    if size < min_words:
-                        continue
-                    prefix = size - -(-percent * size // 100) + 1
-                    order = np.lexsort((words, counts[(words >> _BUCKET_SHIFT).astype(np.int64)]))[:prefix]
-                    # Each word flips one of 128 bits.
-                    bits = _ONE << (words & _SIX_BITS)
-                    half = (words >> np.uint64(6) & _ONE).astype(bool)
-                    high, low = np.bitwise_xor.reduce(bits[half]), np.bitwise_xor.reduce(bits[~half])
-                    key = mixed(words + np.uint64(size)).sum(dtype=np.uint64)
-                    rows.append((doc_id, number, key, size, high, low, words[order].tobytes()))
-            columns = list(zip(*rows)) or [[]] * 7
-            longs = lambda c: pa.array(np.array(c, dtype=np.uint64).view(np.int64))
+                if (lines := _line_sets(text.as_py(), counts, percent, min_words)) is not None:
+                    ids.append(np.full(len(lines[0]), doc_id))
+                    found.append(lines)
+            if not found:
+                continue
+            number, key, size, bits, prefix, words = (np.concatenate(x) for x in zip(*found))
+            ends = np.concatenate([[0], np.cumsum(prefix * 8)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()), longs(columns[2]), pa.array(columns[3], pa.int32()),
-                 longs(columns[4]), longs(columns[5]), pa.array(columns[6], pa.binary())],
-                ["doc_id", "line", "set_key", "size", "high", "low", "prefix"],
+                [pa.array(np.concatenate(ids)), pa.array(number.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(size.astype(np.int32)),
+                 pa.array(bits.view(np.int64)), pa.Array.from_buffers(pa.binary(), len(prefix), [None, pa.py_buffer(ends), pa.py_buffer(words)])],
+                ["doc_id", "line", "set_key", "size", "bits", "prefix"],
             )
 
     return run
 
 
 def _prefix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each word of each prefix."""
+    """A row for each word of each prefix; extent holds the set's size in its
+    upper half and the word's place in its lower half."""
     for batch in batches:
         words = batch.column("prefix").to_pylist()
         lengths = np.array([len(x) // 8 for x in words], dtype=np.int64)
         place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        repeated = [np.repeat(batch.column(c).to_numpy(zero_copy_only=False), lengths) for c in ("size", "set_key", "high", "low")]
+        size, key, bits = (np.repeat(batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64), lengths) for c in ("size", "set_key", "bits"))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.frombuffer(b"".join(words), np.int64)), pa.array(repeated[0]), pa.array(place.astype(np.int32)), *map(pa.array, repeated[1:])],
-            ["word", "size", "place", "set_key", "high", "low"],
+            [pa.array(np.frombuffer(b"".join(words), np.int64)), pa.array((size << 32) + place), pa.array(key), pa.array(bits)],
+            ["word", "extent", "set_key", "bits"],
         )
 
 
@@ -108,11 +124,11 @@ def _families(percent: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            now = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("word", "size", "place", "set_key", "high", "low")])
+            now = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("word", "extent", "set_key", "bits")])
             if held is not None:
                 now = np.concatenate([held, now], axis=1)
-            word, size, place, key = now[:4]
-            high, low = now[4:].view(np.uint64)
+            word, extent, key, bits = now
+            size, place, bits = extent >> 32, extent & 0xFFFFFFFF, bits.view(np.uint64)
             root = np.arange(len(word))
             left, distance = root[:-1], 1
             while len(left):
@@ -121,8 +137,7 @@ def _families(percent: int):
                 left, right = left[near], right[near]
                 both = size[left] + size[right]
                 rest = np.minimum(size[left] - place[left], size[right] - place[right]) + np.minimum(place[left], place[right])
-                differing = np.bitwise_count(high[left] ^ high[right]).astype(np.int64)
-                differing += np.bitwise_count(low[left] ^ low[right])
+                differing = np.bitwise_count(bits[left] ^ bits[right]).astype(np.int64)
                 # |a & b| >= percent / (100 + percent) * (|a| + |b|), and so the
                 # sets differ in at most (100 - percent) / (100 + percent) of both.
                 fits = (rest * (100 + percent) >= percent * both) & (differing * (100 + percent) <= (100 - percent) * both)
@@ -209,15 +224,15 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5, block
 
     lines = stored(
         texts.mapInArrow(
-            _described(counts, percent, min_words), "doc_id long, line int, set_key long, size int, high long, low long, prefix binary"
+            _described(counts, percent, min_words), "doc_id long, line int, set_key long, size int, bits long, prefix binary"
         ),
         "lines",
     )
     first = stored(lines.groupBy("set_key").agg(F.min(F.struct("doc_id", "line")).alias("at")).select("set_key", "at.doc_id", "at.line"), "first-lines")
 
-    rows = lines.join(first, ["set_key", "doc_id", "line"], "left_semi").select("set_key", "size", "high", "low", "prefix")
-    prefixes = rows.mapInArrow(_prefix_rows, "word long, size int, place int, set_key long, high long, low long")
-    links = prefixes.repartition("word").sortWithinPartitions("word", "size").mapInArrow(_families(percent), "src long, dst long")
+    rows = lines.join(first, ["set_key", "doc_id", "line"], "left_semi").select("set_key", "size", "bits", "prefix")
+    prefixes = rows.mapInArrow(_prefix_rows, "word long, extent long, set_key long, bits long")
+    links = prefixes.repartition("word").sortWithinPartitions("word", "extent").mapInArrow(_families(percent), "src long, dst long")
     families = connected_components(links)
 
     sizes = lines.join(first, ["set_key", "doc_id", "line"], "left_semi").select(F.col("set_key").alias("node"), F.col("size").alias("n"))

@@ -45,7 +45,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _SHIFT)
 
 
-def _piece_hashes(data: np.ndarray) -> np.ndarray:
+def _piece_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     up, down = _powers(len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_VALUES[data] * up[: len(data)], out=sums[1:])
@@ -53,11 +53,12 @@ def _piece_hashes(data: np.ndarray) -> np.ndarray:
     space[1:-1] = _SPACE[data]
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts = edges[::2]
-    return (sums[edges[1::2]] - sums[starts]) * down[starts]
+    return (sums[edges[1::2]] - sums[starts]) * down[starts], starts
 
 
-def word_hashes(text: bytes | None) -> np.ndarray:
-    """A hash for each word of UTF-8 ``text``, with A to Z lower-cased.
+def located_words(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word of UTF-8 ``text``, with A to Z lower-cased, and
+    the byte at which it starts.
 
     Words are runs of bytes other than ASCII white space (space, tab, line
     feed, vertical tab, form feed, carriage return)."""
@@ -65,14 +66,21 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     if len(data) <= PIECE:
         return _piece_hashes(data)
     # Long texts go piece by piece, each cut at white space.
-    found, start = [], 0
+    found, places, start = [], [], 0
     while start < len(data):
         end = start + PIECE
         while end < len(data) and not _SPACE[data[end]]:
             end += 1
-        found.append(_piece_hashes(data[start:end]))
+        hashes, starts = _piece_hashes(data[start:end])
+        found.append(hashes)
+        places.append(starts + start)
         start = end
-    return np.concatenate(found)
+    return np.concatenate(found), np.concatenate(places)
+
+
+def word_hashes(text: bytes | None) -> np.ndarray:
+    """The hashes of all words of a text, in order."""
+    return located_words(text)[0]
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
