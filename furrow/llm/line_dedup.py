@@ -70,8 +70,9 @@ def _line_sets(text: bytes, counts: np.ndarray, percent: int, min_words: int) ->
     sizes = sizes[lines]
     prefix = sizes + (-percent * sizes) // 100 + 1
     place = np.arange(len(words)) - np.repeat(first, sizes)
-    # Each word flips one of 64 bits.
-    bits = np.bitwise_xor.reduceat(_ONE << (words & _SIX_BITS), first)
+    # Each word flips one of 128 bits, held in two columns.
+    flipped, upper = _ONE << (words & _SIX_BITS), (words >> np.uint64(6) & _ONE).astype(bool)
+    bits = np.stack([np.bitwise_xor.reduceat(np.where(half, flipped, np.uint64(0)), first) for half in (upper, ~upper)], axis=1)
     key = np.add.reduceat(mixed(words + np.repeat(sizes, sizes).astype(np.uint64)), first)
     return lines, key, sizes, bits, prefix, words[place < np.repeat(prefix, sizes)]
 
@@ -92,8 +93,8 @@ def _described(counts: np.ndarray, percent: int, min_words: int):
             ends = np.concatenate([[0], np.cumsum(prefix * 8)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(ids)), pa.array(number.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(size.astype(np.int32)),
-                 pa.array(bits.view(np.int64)), pa.Array.from_buffers(pa.binary(), len(prefix), [None, pa.py_buffer(ends), pa.py_buffer(words)])],
-                ["doc_id", "line", "set_key", "size", "bits", "prefix"],
+                 *[pa.array(half.copy().view(np.int64)) for half in bits.T], pa.Array.from_buffers(pa.binary(), len(prefix), [None, pa.py_buffer(ends), pa.py_buffer(words)])],
+                ["doc_id", "line", "set_key", "size", "high", "low", "prefix"],
             )
 
     return run
@@ -106,10 +107,10 @@ def _prefix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = batch.column("prefix").to_pylist()
         lengths = np.array([len(x) // 8 for x in words], dtype=np.int64)
         place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        size, key, bits = (np.repeat(batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64), lengths) for c in ("size", "set_key", "bits"))
+        repeated = [np.repeat(batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64), lengths) for c in ("size", "set_key", "high", "low")]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.frombuffer(b"".join(words), np.int64)), pa.array((size << 32) + place), pa.array(key), pa.array(bits)],
-            ["word", "extent", "set_key", "bits"],
+            [pa.array(np.frombuffer(b"".join(words), np.int64)), pa.array((repeated[0] << 32) + place), *map(pa.array, repeated[1:])],
+            ["word", "extent", "set_key", "high", "low"],
         )
 
 
@@ -124,11 +125,11 @@ def _families(percent: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            now = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("word", "extent", "set_key", "bits")])
+            now = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("word", "extent", "set_key", "high", "low")])
             if held is not None:
                 now = np.concatenate([held, now], axis=1)
-            word, extent, key, bits = now
-            size, place, bits = extent >> 32, extent & 0xFFFFFFFF, bits.view(np.uint64)
+            word, extent, key = now[:3]
+            size, place, bits = extent >> 32, extent & 0xFFFFFFFF, now[3:].view(np.uint64)
             root = np.arange(len(word))
             left, distance = root[:-1], 1
             while len(left):
@@ -137,7 +138,7 @@ def _families(percent: int):
                 left, right = left[near], right[near]
                 both = size[left] + size[right]
                 rest = np.minimum(size[left] - place[left], size[right] - place[right]) + np.minimum(place[left], place[right])
-                differing = np.bitwise_count(bits[left] ^ bits[right]).astype(np.int64)
+                differing = np.bitwise_count(bits[:, left] ^ bits[:, right]).sum(axis=0, dtype=np.int64)
                 # |a & b| >= percent / (100 + percent) * (|a| + |b|), and so the
                 # sets differ in at most (100 - percent) / (100 + percent) of both.
                 fits = (rest * (100 + percent) >= percent * both) & (differing * (100 + percent) <= (100 - percent) * both)
@@ -217,21 +218,20 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5, block
         F.col("doc_id").isNotNull() & F.col("text").isNotNull()
     )
     # At most BUCKETS rows, whatever the corpus holds.
-    found = texts.select("text").mapInArrow(_count_words, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect()
+    found = texts.select("text").mapInArrow(_count_words, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(BUCKETS, dtype=np.int64)
-    for row in found:
-        counts[row["bucket"]] = row["n"]
+    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
 
     lines = stored(
         texts.mapInArrow(
-            _described(counts, percent, min_words), "doc_id long, line int, set_key long, size int, bits long, prefix binary"
+            _described(counts, percent, min_words), "doc_id long, line int, set_key long, size int, high long, low long, prefix binary"
         ),
         "lines",
     )
     first = stored(lines.groupBy("set_key").agg(F.min(F.struct("doc_id", "line")).alias("at")).select("set_key", "at.doc_id", "at.line"), "first-lines")
 
-    rows = lines.join(first, ["set_key", "doc_id", "line"], "left_semi").select("set_key", "size", "bits", "prefix")
-    prefixes = rows.mapInArrow(_prefix_rows, "word long, extent long, set_key long, bits long")
+    rows = lines.join(first, ["set_key", "doc_id", "line"], "left_semi").select("set_key", "size", "high", "low", "prefix")
+    prefixes = rows.mapInArrow(_prefix_rows, "word long, extent long, set_key long, high long, low long")
     links = prefixes.repartition("word").sortWithinPartitions("word", "extent").mapInArrow(_families(percent), "src long, dst long")
     families = connected_components(links)
 
