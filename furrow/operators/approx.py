@@ -32,7 +32,8 @@ def distinct_estimate(df: DataFrame, keys: list[str], value: Column, k: int = SK
     threshold = int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
     if threshold < k:
         conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(k))
-    hashed = df.select(*keys, F.xxhash64(value).alias("_h")).where(value.isNotNull())
+    # Repeats go first, so that a group ranks its distinct values only.
+    hashed = df.where(value.isNotNull()).select(*keys, F.xxhash64(value).alias("_h")).distinct()
     w = Window.partitionBy(*keys).orderBy("_h")
     kept = hashed.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= k)
     g = kept.groupBy(*keys).agg(F.countDistinct("_h").alias("_n"), F.max("_h").alias("_hk"))

@@ -39,7 +39,6 @@ from furrow.sources.raw import as_date, table_path
 _CSV_TEXT = {
     "header": True,
     "mode": "FAILFAST",
-    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -136,7 +135,8 @@ def load_dumps(spark: SparkSession, landing: str, raw_root: str, feed: str) -> l
 
     Where files share one layout they are read in one job: the day comes from
     each row's file name and dynamic partition overwrite replaces exactly the
-    days that have rows. Returns the days found.
+    days that have rows; days whose file has none are emptied one by one.
+    Returns the days found.
     """
     spec = FEEDS[feed]
     files = landing_files(spark, landing, feed)
@@ -150,11 +150,15 @@ def load_dumps(spark: SparkSession, landing: str, raw_root: str, feed: str) -> l
     day = F.regexp_extract(
         F.input_file_name(), rf"{re.escape(spec.prefix)}_(\d{{4}}-\d{{2}}-\d{{2}})\.{spec.extension}", 1
     )
+    dated = df.withColumn("dump_date", F.to_date(day))
+    # One row for each day file.
+    filled = {r["dump_date"] for r in dated.select("dump_date").distinct().collect()}
     (
-        df.withColumn("dump_date", F.to_date(day))
-        .write.mode("overwrite")
+        dated.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dump_date")
         .parquet(table_path(raw_root, spec.table))
     )
+    for empty in files.keys() - filled:
+        reload_day(spark, files[empty], raw_root, feed, empty)
     return list(files)

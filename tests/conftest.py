@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import os
 import sys
 from pathlib import Path
 
@@ -9,14 +8,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-# Epoch seconds of 2024-01-01 00:00:00 UTC; hand-built cases count from it.
-T0 = 1704067200
-
-
-def data_dir(scale: str) -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     s = (

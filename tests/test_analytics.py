@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from telemetry_cases import data_dir
 from furrow.functions import EARTH_RADIUS_M
 from furrow.operators import graph, stays
 from furrow.plans import analytics, reports, telemetry

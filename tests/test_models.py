@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from conftest import data_dir
+from telemetry_cases import data_dir
 from furrow.plans import analytics, reports
 
 SF = "sf0.01"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from telemetry_cases import data_dir
 from furrow.plans import reports
 
 SF = "sf0.01"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from conftest import data_dir
+from telemetry_cases import data_dir
 from furrow.plans import analytics, telemetry
 
 

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import T0
+from telemetry_cases import T0
 from furrow.operators import runs
 
 EVENTS = "vehicleId string, vendor string, timestamp bigint, dateTime timestamp, gpsLongitude double, gpsLatitude double"

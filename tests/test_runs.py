@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import T0
+from telemetry_cases import T0
 from furrow.operators import runs
 from furrow.operators.sequence import day_bucket, gap_starts, sequence
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import T0
+from telemetry_cases import T0
 from furrow.operators import staging as st
 from furrow.operators import unify as un
 from furrow.schemas import FENDT_GPS_SCHEMA, FENDT_SIGNALS_SCHEMA, Signal, SignalCatalog
