@@ -143,20 +143,30 @@ def _fitted(counts: np.ndarray, patterns: list[tuple[int, ...]], rounds: int = 3
 
 
 def packing_plan(histogram: dict[int, int], limit: int = SEQUENCE_LENGTH) -> list[tuple[int, tuple[int, ...]]]:
-    """(repeats, piece lengths) of sequences that use every counted piece once."""
-    left = np.zeros(limit + 1, dtype=np.int64)
+    """(repeats, piece lengths) of sequences that use every counted piece once.
+
+    With few pieces, patterns that occur once can leave an awkward rest. The
+    fit then counts only from two repeats on, or not at all, if that takes
+    fewer sequences."""
+    counts = np.zeros(limit + 1, dtype=np.int64)
     for length, count in histogram.items():
-        left[length] = count
+        counts[length] = count
+    plans = [_plan(counts.copy(), limit, least) for least in (1, 2, np.inf)]
+    return min(plans, key=lambda plan: sum(times for times, _ in plan))
+
+
+def _plan(left: np.ndarray, limit: int, least: float) -> list[tuple[int, tuple[int, ...]]]:
+    """Fitted patterns with at least ``least`` repeats, then the rest by best fit."""
     plan = [(int(left[limit]), (limit,))] if left[limit] else []
     left[limit] = 0
-    patterns = _patterns(np.flatnonzero(left), limit)
+    patterns = _patterns(np.flatnonzero(left), limit) if least < np.inf else []
     if patterns:
         repeats = _fitted(left, patterns)
         for i in np.argsort(-repeats, kind="stable"):
             used = np.bincount(patterns[i], minlength=limit + 1)
             held = used > 0
             times = min(int(repeats[i]), int((left[held] // used[held]).min()))
-            if times > 0:
+            if times >= least:
                 left -= times * used
                 plan.append((times, patterns[i]))
     while left.any():

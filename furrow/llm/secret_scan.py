@@ -41,14 +41,19 @@ _IDENTIFIERS = (
 )
 CONTEXT = 2048
 # Extra compressed bytes per character from which a string counts as random.
-NOVELTY = 0.7
+NOVELTY = 0.8
+
+
+_PRIMED = zstandard.ZstdCompressionDict(_IDENTIFIERS, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
 def extra_bytes(candidate: bytes, context: bytes) -> int:
-    """Compressed bytes that ``candidate`` adds, given its context and common identifiers."""
-    primed = zstandard.ZstdCompressionDict(_IDENTIFIERS + context, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    size = lambda data: len(zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False).compress(data))
-    return size(candidate) - size(b"")
+    """Compressed bytes that ``candidate`` adds to its surroundings, primed with
+    common identifiers."""
+    compressor = zstandard.ZstdCompressor(level=19, dict_data=_PRIMED, write_content_size=False)
+    # The identifiers stand in the text too, where the coder is already warm.
+    around = _IDENTIFIERS + context
+    return len(compressor.compress(around + candidate)) - len(compressor.compress(around))
 
 
 def find_spans(text: str) -> list[tuple[int, int, int]]:
