@@ -41,7 +41,8 @@ _IDENTIFIERS = (
 )
 CONTEXT = 2048
 # Extra compressed bytes per character from which a string counts as random.
-NOVELTY = 0.8
+# Random letters and digits carry about 6 bits each, or 0.75 bytes.
+NOVELTY = 0.7
 
 
 _PRIMED = zstandard.ZstdCompressionDict(_IDENTIFIERS, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
