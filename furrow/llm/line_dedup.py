@@ -228,16 +228,16 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5, block
         ),
         "lines",
     )
-    first = stored(lines.groupBy("set_key").agg(F.min(F.struct("doc_id", "line")).alias("at")).select("set_key", "at.doc_id", "at.line"), "first-lines")
+    told = ["doc_id", "line", "size", "high", "low", "prefix"]
+    first = stored(lines.groupBy("set_key").agg(F.min(F.struct(*told)).alias("at")).select("set_key", *[f"at.{c}" for c in told]), "first-lines")
 
-    rows = lines.join(first, ["set_key", "doc_id", "line"], "left_semi").select("set_key", "size", "high", "low", "prefix")
-    prefixes = rows.mapInArrow(_prefix_rows, "word long, extent long, set_key long, high long, low long")
+    prefixes = first.mapInArrow(_prefix_rows, "word long, extent long, set_key long, high long, low long")
     links = prefixes.repartition("word").sortWithinPartitions("word", "extent").mapInArrow(_families(percent), "src long, dst long")
     families = connected_components(links)
 
-    sizes = lines.join(first, ["set_key", "doc_id", "line"], "left_semi").select(F.col("set_key").alias("node"), F.col("size").alias("n"))
+    sizes = first.select(F.col("set_key").alias("node"), F.col("size").alias("n"))
     tasks = paired_tasks(families.join(sizes, "node"), block_words).withColumnRenamed("node", "set_key")
-    wanted = tasks.join(first, "set_key").groupBy("doc_id").agg(F.collect_list(F.struct("task", "line", "set_key")).alias("wanted"))
+    wanted = tasks.join(first.select("set_key", "doc_id", "line"), "set_key").groupBy("doc_id").agg(F.collect_list(F.struct("task", "line", "set_key")).alias("wanted"))
     compared = (
         texts.join(wanted, "doc_id")
         .mapInArrow(_wanted_lines, "task long, doc_id long, line int, set_key long, words binary")
