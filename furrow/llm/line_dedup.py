@@ -238,8 +238,11 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5, block
     sizes = first.select(F.col("set_key").alias("node"), F.col("size").alias("n"))
     tasks = paired_tasks(families.join(sizes, "node"), block_words).withColumnRenamed("node", "set_key")
     wanted = tasks.join(first.select("set_key", "doc_id", "line"), "set_key").groupBy("doc_id").agg(F.collect_list(F.struct("task", "line", "set_key")).alias("wanted"))
+    # The whole rows are joined here, so that a later join by doc_id can reuse this shuffle.
     compared = (
-        texts.join(wanted, "doc_id")
+        docs.where(F.col("doc_id").isNotNull())
+        .join(wanted.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"))
+        .select(F.col("_doc").alias("doc_id"), F.col("text").cast("binary").alias("text"), "wanted")
         .mapInArrow(_wanted_lines, "task long, doc_id long, line int, set_key long, words binary")
         .repartition("task")
         .sortWithinPartitions("task", "doc_id", "line")
@@ -266,9 +269,11 @@ def without_repeated_lines(docs: DataFrame, percent: int = 90, min_words: int =
     """
     removed = repeated_lines(docs, percent, min_words).select(F.col("doc_id").alias("_doc"), F.col("lines").alias("_lines"))
     kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_lines", i))
+    docs = docs.drop("removed_lines")
+    named = docs.where(F.col("doc_id").isNotNull()).join(removed, F.col("doc_id") == F.col("_doc"), "left")
+    unnamed = docs.where(F.col("doc_id").isNull()).withColumns({"_doc": F.lit(None).cast("long"), "_lines": F.lit(None).cast("array<int>")})
     return (
-        docs.drop("removed_lines")
-        .join(removed, F.col("doc_id") == F.col("_doc"), "left")
+        named.unionByName(unnamed)
         .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
         .withColumn("removed_lines", F.coalesce(F.size("_lines"), F.lit(0)))
         .drop("_doc", "_lines")
