@@ -48,7 +48,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _line_sets(text: bytes, counts: np.ndarray, percent: int, min_words: int) -> tuple[np.ndarray, ...] | None:
     """Per line with enough words: number, key, size, bitmap, prefix length;
-    and the prefix words of all lines in one array."""
+    and the prefix words of all lines in one array. Half of each word's hash
+    is enough there: words that share it only add a comparison."""
     words, starts = located_words(text)
     if len(words) < min_words:
         return None
@@ -74,7 +75,7 @@ def _line_sets(text: bytes, counts: np.ndarray, percent: int, min_words: int) ->
     flipped, upper = _ONE << (words & _SIX_BITS), (words >> np.uint64(6) & _ONE).astype(bool)
     bits = np.stack([np.bitwise_xor.reduceat(np.where(half, flipped, np.uint64(0)), first) for half in (upper, ~upper)], axis=1)
     key = np.add.reduceat(mixed(words + np.repeat(sizes, sizes).astype(np.uint64)), first)
-    return lines, key, sizes, bits, prefix, words[place < np.repeat(prefix, sizes)]
+    return lines, key, sizes, bits, prefix, words[place < np.repeat(prefix, sizes)].astype(np.uint32)
 
 
 def _described(counts: np.ndarray, percent: int, min_words: int):
@@ -90,7 +91,7 @@ def _described(counts: np.ndarray, percent: int, min_words: int):
             if not found:
                 continue
             number, key, size, bits, prefix, words = (np.concatenate(x) for x in zip(*found))
-            ends = np.concatenate([[0], np.cumsum(prefix * 8)]).astype(np.int32)
+            ends = np.concatenate([[0], np.cumsum(prefix * 4)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(ids)), pa.array(number.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(size.astype(np.int32)),
                  *[pa.array(half.copy().view(np.int64)) for half in bits.T], pa.Array.from_buffers(pa.binary(), len(prefix), [None, pa.py_buffer(ends), pa.py_buffer(words)])],
@@ -105,11 +106,11 @@ def _prefix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     upper half and the word's place in its lower half."""
     for batch in batches:
         words = batch.column("prefix").to_pylist()
-        lengths = np.array([len(x) // 8 for x in words], dtype=np.int64)
+        lengths = np.array([len(x) // 4 for x in words], dtype=np.int64)
         place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         repeated = [np.repeat(batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64), lengths) for c in ("size", "set_key", "high", "low")]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.frombuffer(b"".join(words), np.int64)), pa.array((repeated[0] << 32) + place), *map(pa.array, repeated[1:])],
+            [pa.array(np.frombuffer(b"".join(words), np.int32)), pa.array((repeated[0] << 32) + place), *map(pa.array, repeated[1:])],
             ["word", "extent", "set_key", "high", "low"],
         )
 
@@ -231,7 +232,7 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5, block
     told = ["doc_id", "line", "size", "high", "low", "prefix"]
     first = stored(lines.groupBy("set_key").agg(F.min(F.struct(*told)).alias("at")).select("set_key", *[f"at.{c}" for c in told]), "first-lines")
 
-    prefixes = first.mapInArrow(_prefix_rows, "word long, extent long, set_key long, high long, low long")
+    prefixes = first.mapInArrow(_prefix_rows, "word int, extent long, set_key long, high long, low long")
     links = prefixes.repartition("word").sortWithinPartitions("word", "extent").mapInArrow(_families(percent), "src long, dst long")
     families = connected_components(links)
 
