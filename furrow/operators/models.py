@@ -82,45 +82,68 @@ def fuel_rate_regression(stg_claas: DataFrame) -> DataFrame:
     )
 
 
-COOLANT_FEATURES = ["engineSpeedRpm", "wheelBasedVehicleSpeedKph", "outdoorTempC"]
+COOLANT_FEATURES = ["engineSpeedRpm", "wheelBasedVehicleSpeedKph", "outdoorTempC", "engineLoadPct"]
+
+
+def coolant_readings(stg_claas: DataFrame, stg_fendt: DataFrame) -> DataFrame:
+    """Every coolant reading of both makers with what may explain it: engine
+    speed, ground speed, outdoor temperature and engine load."""
+    names = ["coolantTemperatureC", *COOLANT_FEATURES]
+    sources = [
+        (stg_claas, "claas", ["tempCoolantC", "engineRpm", "speedGearboxKph", "tempAmbientC", "engineLoad"]),
+        (stg_fendt, "fendt", ["coolantTemperatureC", *COOLANT_FEATURES[:3], "loadAtCurrSpeedPct"]),
+    ]
+    claas, fendt = (
+        rows.select(
+            F.col("vehicleId").cast("string").alias("vehicleId"), F.lit(vendor).alias("vendor"), "dateTime",
+            *[F.col(c).cast("double").alias(name) for c, name in zip(columns, names)],
+        )
+        for rows, vendor, columns in sources
+    )
+    return claas.unionByName(fendt).where(F.col("coolantTemperatureC").isNotNull())
+
 
+def coolant_anomalies(readings: DataFrame, z_limit: float = 3.0, min_rows: int = 20) -> DataFrame:
+    """Per machine, a linear model of coolant temperature on the columns of
+    ``COOLANT_FEATURES``; readings whose residual lies more than ``z_limit``
+    standard deviations from it are flagged.
 
-def coolant_anomalies(combined: DataFrame, z_limit: float = 3.0, min_rows: int = 20) -> DataFrame:
-    """Per machine, a linear model of coolant temperature on engine speed,
-    ground speed and outdoor temperature; readings whose residual lies more
-    than ``z_limit`` standard deviations from it are flagged.
+    Every row comes back. A missing feature counts as 0 beside a marker of its
+    own, which the model weighs too. Machines with fewer than ``min_rows``
+    readings, and rows without a machine, get null verdicts.
 
-    Per-machine moments are aggregated map-side; each machine's 4 x 4 system
-    is solved in one small pandas group (one row per machine).
+    Per-machine moments are aggregated map-side; each machine's small system
+    is solved from them in a pandas group of one row, which also gives the
+    spread of its residuals.
     """
     target = "coolantTemperatureC"
-    rows = combined.where(
-        F.col(target).isNotNull() & F.col("vehicleId").isNotNull()
-        & F.col(COOLANT_FEATURES[0]).isNotNull() & F.col(COOLANT_FEATURES[1]).isNotNull() & F.col(COOLANT_FEATURES[2]).isNotNull()
-    ).select("vehicleId", "vendor", "dateTime", target, *COOLANT_FEATURES).withColumn("_one", F.lit(1.0))
-    moments = rows.groupBy("vehicleId", "vendor").agg(*_moments(COOLANT_FEATURES, target))
-    coef_cols = ["b0", *[f"b_{f}" for f in COOLANT_FEATURES]]
-    schema = "vehicleId string, vendor string, n long, " + ", ".join(f"{c} double" for c in coef_cols)
+    missing = [f"no_{f}" for f in COOLANT_FEATURES]
+    features = [*COOLANT_FEATURES, *missing]
+    known = [F.coalesce(F.col(f), F.lit(0.0)) for f in COOLANT_FEATURES] + [F.col(f).isNull().cast("double") for f in COOLANT_FEATURES]
+    rows = readings.where(F.col(target).isNotNull()).select("vehicleId", "vendor", "dateTime", target, *[x.alias(f) for x, f in zip(known, features)])
+    moments = rows.where(F.col("vehicleId").isNotNull()).withColumn("_one", F.lit(1.0)).groupBy("vehicleId", "vendor").agg(*_moments(features, target))
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
         for rec in pdf.to_dict("records"):
-            beta = _solve(rec, COOLANT_FEATURES)
-            out.append([rec["vehicleId"], rec["vendor"], int(rec["n"]), *map(float, beta)])
-        return pd.DataFrame(out, columns=["vehicleId", "vendor", "n", *coef_cols])
-
-    models = moments.where(F.col("n") >= min_rows).groupBy("vehicleId", "vendor").applyInPandas(solve, schema)
-    models = lookup_side(models)
-    fitted = rows.join(models, ["vehicleId", "vendor"])
-    expected = F.col("b0")
-    for f in COOLANT_FEATURES:
-        expected = expected + F.col(f"b_{f}") * F.col(f)
-    fitted = fitted.withColumn("expected", expected).withColumn("residual", F.col(target) - F.col("expected"))
-    spread = lookup_side(
-        fitted.groupBy("vehicleId", "vendor").agg(F.stddev_pop("residual").alias("_sd"))
+            beta = _solve(rec, features)
+            left = rec["yy"] - beta @ [rec[f"xy_{c}"] for c in ["_one", *features]]
+            # What rounding leaves of an exact fit is no spread.
+            spread = (left / rec["n"]) ** 0.5 if left > 1e-9 * rec["yy"] else 0.0
+            out.append([rec["vehicleId"], rec["vendor"], beta.tolist(), spread])
+        return pd.DataFrame(out, columns=["vehicleId", "vendor", "beta", "spread"])
+
+    models = moments.where(F.col("n") >= min_rows).groupBy("vehicleId", "vendor").applyInPandas(
+        solve, "vehicleId string, vendor string, beta array<double>, spread double"
     )
-    scored = fitted.join(spread, ["vehicleId", "vendor"]).withColumn(
-        "z", F.when(F.col("_sd") > 0, F.col("residual") / F.col("_sd")).otherwise(F.lit(0.0))
+    expected = F.col("beta")[0]
+    for i, f in enumerate(features):
+        expected = expected + F.col("beta")[i + 1] * F.col(f)
+    scored = (
+        rows.join(models, ["vehicleId", "vendor"], "left")
+        .withColumn("expected", expected)
+        .withColumn("residual", F.col(target) - F.col("expected"))
+        .withColumn("z", F.when(F.col("spread") > 0, F.col("residual") / F.col("spread")).when(F.col("spread") == 0, F.lit(0.0)))
     )
     return scored.select(
         "vehicleId", "vendor", "dateTime", target, "expected", "residual", "z",

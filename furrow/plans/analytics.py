@@ -55,7 +55,8 @@ def fuel_rate_regression(spark: SparkSession, root: str) -> DataFrame:
 
 def coolant_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     """Coolant readings scored against each machine's learned normal behaviour."""
-    return models.coolant_anomalies(build_staged(layer(spark, root)).combined())
+    staged = build_staged(layer(spark, root))
+    return models.coolant_anomalies(models.coolant_readings(staged.claas, staged.fendt))
 
 
 def work_mode_classifier(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,9 @@ ALL_TABLES = STAGING_TABLES + OUTPUT_TABLES
 # Staging table -> event-time column its high-water mark is taken on.
 MARK_COLUMNS = {"stg_claas": "dateTime", "stg_wialon": "dateTime", "stg_fendt": "timestamp"}
 
+# No event time lies after this one.
+LATEST_MICROS = 2**63 - 1
+
 Step = Callable[[str], None]
 
 
@@ -39,12 +42,16 @@ def _noop(_: str) -> None:
 def mark_micros(store: TableStore, table: str) -> int | None:
     """The table's high-water mark in epoch microseconds (None: first build).
 
+    Nothing is later than the mark of a table whose rows all lack a time.
     Returned as an integer so no time-zone conversion touches it on its way
     through the driver.
     """
     col = F.col(MARK_COLUMNS[table])
     micros = F.unix_micros(col) if table != "stg_fendt" else col * F.lit(1_000_000)
-    return store.column_max(table, "mark_us", micros)
+    mark = store.column_max(table, "mark_us", micros)
+    if mark is None and (rows := store.read(table)) is not None and not rows.isEmpty():
+        return LATEST_MICROS
+    return mark
 
 
 def high_water_marks(store: TableStore) -> DataFrame:
@@ -73,7 +80,7 @@ def _after(df: DataFrame, column: str, micros: int | None, epoch_seconds: bool =
     if micros is None:
         return df
     if epoch_seconds:
-        return df.where(F.col(column) * F.lit(1_000_000) > F.lit(micros))
+        return df.where(F.col(column) * F.lit(1_000_000) > F.lit(micros).cast("long"))
     return df.where(F.col(column) > F.timestamp_micros(F.lit(micros)))
 
 

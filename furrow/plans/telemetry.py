@@ -142,5 +142,8 @@ def segment_distances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
-    """One row per vehicle run (``combined_aggregated``)."""
-    return run_ops.summarize_runs(unified_telemetry(spark, root))
+    """One row per vehicle run (``combined_aggregated``).
+
+    Runs are built before tracker rows are matched: a repeated match only adds
+    an event at the same place and time, which changes no run."""
+    return run_ops.summarize_runs(union_vendors(spark, root))
