@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.shingles import mixed, shingle_set
@@ -141,6 +141,16 @@ def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["src", "dst"])
 
 
+def gathered(links: DataFrame) -> DataFrame:
+    """Fewer links (src < dst) that join the same documents: each document
+    keeps the link to its smallest partner, which takes over its other
+    partners. These are few and shared by many documents, so most of the links
+    between them repeat. A document has at most one partner in each table."""
+    nearest = F.min("src").over(Window.partitionBy("dst"))
+    other = F.when(F.col("src") == F.col("nearest"), F.col("dst")).otherwise(F.col("src"))
+    return links.distinct().withColumn("nearest", nearest).select(F.col("nearest").alias("src"), other.alias("dst")).distinct()
+
+
 def confirmed_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs of positions with ``100 * |a & b| >= percent * |a | b|`` that join
     all sets which such pairs connect; pairs already connected are left out."""
@@ -208,7 +218,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, bands: int = 10, block_s
     signed = named.join(first.select("set_key", "doc_id"), ["set_key", "doc_id"], "left_semi")
     rows = signed.select("doc_id", "signature").mapInArrow(_table_rows(bands), "key long, high long, low long, doc_id long")
     shuffled = rows.repartition("key").sortWithinPartitions("key", "high", "low", "doc_id")
-    families = connected_components(shuffled.mapInArrow(_families, "src long, dst long"))
+    families = connected_components(gathered(shuffled.mapInArrow(_families, "src long, dst long")))
 
     # Full comparison, in tasks of two blocks each.
     members = families.join(first.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_shingles").alias("n")), "node")
