@@ -223,6 +223,29 @@ def fuel_forecast(daily_fuel: DataFrame, daily_distance: DataFrame, alpha: float
     )
 
 
+def forecast_backtest(daily_fuel: DataFrame) -> DataFrame:
+    """Each day's fuel beside its forecast and the last known day's fuel.
+
+    The forecast is the median of the machine's earlier days; days later than
+    the forecast day have no part in it. A machine's first day has no row."""
+    by_day = Window.partitionBy("vehicleId").orderBy("date")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        daily_fuel.where(F.col("date").isNotNull())
+        .select(
+            "vehicleId", "date", F.col("fuel_l").alias("actual_l"), F.lag("fuel_l").over(by_day).alias("last_l"),
+            F.percentile("fuel_l", F.lit(0.5)).over(earlier).alias("forecast_l"), F.row_number().over(by_day).alias("_day"),
+        )
+        .where(F.col("_day") > 1)
+        .drop("_day")
+    )
+
+
+def forecast_errors(backtest: DataFrame) -> DataFrame:
+    """Total absolute error of the forecast and of repeating the last known day."""
+    return backtest.agg(*[F.sum(F.abs(F.col(c) - F.col("actual_l"))).alias(f"{c[:-2]}_error_l") for c in ("forecast_l", "last_l")])
+
+
 # Largest number of vehicles whose centres are broadcast to the points.
 CENTRE_ROWS = 250_000
 

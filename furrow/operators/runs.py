@@ -128,28 +128,6 @@ def segment_distances(events: DataFrame, gap_s: int = RUN_GAP_S) -> DataFrame:
     )
 
 
-def run_start_rows(events: DataFrame, gap_s: int = RUN_GAP_S) -> DataFrame:
-    """The first event of every run, which carries its date and vendor."""
-    s = sequence_events(events, gap_s)
-    return s.where(F.col("is_start")).select(
-        utc_date(F.col("dateTime")).alias("date"), *EVENT_COLUMNS, "session"
-    )
-
-
-def run_endpoints(events: DataFrame, gap_s: int = RUN_GAP_S) -> DataFrame:
-    """First and last time and point of every run (NULL points kept as they are)."""
-    s = sequence_events(events, gap_s)
-    seq = F.col("seq")
-    return s.groupBy(KEY, "vehicleId", "session").agg(
-        F.min_by("dateTime", seq).alias("runStartDatetime"),
-        F.max_by("dateTime", seq).alias("runEndDatetime"),
-        F.min_by("gpsLongitude", seq).alias("startLongitude"),
-        F.min_by("gpsLatitude", seq).alias("startLatitude"),
-        F.max_by("gpsLongitude", seq).alias("endLongitude"),
-        F.max_by("gpsLatitude", seq).alias("endLatitude"),
-    ).drop(KEY)
-
-
 def _vendor_code(vendor: Column) -> Column:
     code = F.lit(None).cast("int")
     for i, v in reversed(list(enumerate(VENDORS))):
@@ -192,3 +170,29 @@ def summarize_runs(events: DataFrame, gap_s: int = RUN_GAP_S) -> DataFrame:
         metres_to_km(F.coalesce(F.col("_metres"), F.lit(0.0))).alias("distanceTraveledKm"),
         _vendor_name(F.col("_vcode")).alias("vendor"),
     ).select(*RUN_SUMMARY_COLUMNS)
+
+
+def run_tracks(events: DataFrame, gap_s: int = RUN_GAP_S) -> DataFrame:
+    """One row per run with its whole path: the complete positions in event
+    order, without those equal to the one kept just before."""
+    s = sequence_events(events, gap_s, check_latitude=True).withColumn("_vcode", _vendor_code(F.col("vendor")))
+    lon, lat = F.col("gpsLongitude"), F.col("gpsLatitude")
+    # Most repeats follow each other directly and go before rows are gathered.
+    repeated = ~F.col("is_start") & (lon == F.col("prev_gpsLongitude")) & (lat == F.col("prev_gpsLatitude"))
+    position = F.when(
+        lon.isNotNull() & lat.isNotNull() & ~F.coalesce(repeated, F.lit(False)), F.struct("seq", lon.alias("lon"), lat.alias("lat"))
+    )
+    runs = s.groupBy(KEY, "vehicleId", "session").agg(
+        F.min_by("dateTime", "seq").alias("runStartDatetime"),
+        F.min_by("_vcode", "seq").alias("_vcode"),
+        F.array_sort(F.collect_list(position)).alias("_path"),
+    )
+
+    def moved(p: Column, i: Column) -> Column:
+        before = F.get("_path", i - 1)
+        return (i == 0) | (p["lon"] != before["lon"]) | (p["lat"] != before["lat"])
+
+    track = F.transform(F.filter("_path", moved), lambda p: F.struct(p["lon"].alias("lon"), p["lat"].alias("lat")))
+    return runs.withColumn("track", track).select(
+        "vehicleId", "runStartDatetime", _vendor_name(F.col("_vcode")).alias("vendor"), F.size("track").cast("long").alias("points"), "track"
+    )

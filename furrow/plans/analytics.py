@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from furrow.operators import approx, graph, models, stays
+from furrow.operators import approx, graph, intervals, models, stays, tracker_matches
 from furrow.operators import reports as rp
 from furrow.operators import staging as st
 from furrow.operators.audit import all_readings
 from furrow.operators.runs import summarize_runs
-from furrow.plans.telemetry import build_staged, layer
+from furrow.plans.telemetry import build_staged, layer, run_summary, union_vendors
+from furrow.sources.raw import read_table
 
 
 def approx_active_vehicles(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +32,7 @@ def approx_area_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def yard_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of run start and end points within 100 m of each other."""
-    return graph.yard_clusters(summarize_runs(build_staged(layer(spark, root)).combined()))
+    return graph.yard_clusters(run_summary(spark, root))
 
 
 def driver_vehicle_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -70,3 +72,26 @@ def fuel_use_forecast(spark: SparkSession, root: str) -> DataFrame:
     fuel = rp.fendt_daily_fuel(st.unnest_signals(raw.fendt_signals))
     daily = rp.daily_vehicle_distance(summarize_runs(build_staged(raw).combined()))
     return models.fuel_forecast(fuel, daily)
+
+
+def fuel_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Fendt machines' daily fuel, forecast from earlier days only, beside actual use."""
+    return models.forecast_backtest(rp.fendt_daily_fuel(st.unnest_signals(layer(spark, root).fendt_signals)))
+
+
+def work_mode_check(spark: SparkSession, root: str) -> DataFrame:
+    """Diary jobs with the activity that a model of other machines predicts."""
+    return intervals.work_mode_check(read_table(spark, root, "work_diary"), union_vendors(spark, root))
+
+
+def cooling_fault_warnings(spark: SparkSession, root: str) -> DataFrame:
+    """Unusual coolant readings in the three days before every workshop repair."""
+    readings = build_staged(layer(spark, root)).combined().withColumn("engineLoadPct", F.col("loadAtCurrSpeedPct"))
+    return intervals.cooling_fault_warnings(read_table(spark, root, "workshop_log"), models.coolant_anomalies(readings))
+
+
+def suggest_tracker_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Trackers that ride on vehicles by their positions, against the kept mapping."""
+    raw = layer(spark, root)
+    staged = build_staged(raw)
+    return tracker_matches.suggest_tracker_mapping(staged.unioned(), staged.wialon, raw.mapping)

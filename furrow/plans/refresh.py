@@ -20,7 +20,7 @@ from furrow.operators import staging as st
 from furrow.operators.runs import summarize_runs
 from furrow.plans.store import TableStore
 from furrow.plans.telemetry import Staged, build_staged
-from furrow.sources.raw import RawLayer, as_date, scan_recent_dumps
+from furrow.sources.raw import RawLayer, as_date, register_raw_views
 
 STAGING_TABLES = ("stg_claas", "stg_wialon", "stg_fendt")
 OUTPUT_TABLES = ("combined", "combined_aggregated")
@@ -144,24 +144,25 @@ def stage_batches(
     """Append the lookback window's rows past each staging table's mark."""
     mapping = st.mapping_lookup(raw.mapping)
     catalog = raw.catalog()
+    dumps = register_raw_views(raw, as_of, n)
 
     step("stg_claas")
-    claas = _after(scan_recent_dumps(raw.claas, as_of, n), "DateTime", mark_micros(store, "stg_claas"))
+    claas = _after(dumps["claas"], "DateTime", mark_micros(store, "stg_claas"))
     store.append(st.stage_claas(claas, mapping), "stg_claas", sort_by=["vehicleId", "dateTime"])
 
     step("stg_wialon")
     wialon = _after(
-        scan_recent_dumps(raw.wialon, as_of, n), "dateTime", mark_micros(store, "stg_wialon")
+        dumps["wialon"], "dateTime", mark_micros(store, "stg_wialon")
     )
     store.append(st.stage_wialon(wialon), "stg_wialon", sort_by=["vehicleId", "dateTime"])
 
     step("stg_fendt")
     mark = mark_micros(store, "stg_fendt")
     readings = _after(
-        st.unnest_signals(scan_recent_dumps(raw.fendt_signals, as_of, n)), "timestamp", mark, True
+        st.unnest_signals(dumps["fendt_signals"]), "timestamp", mark, True
     )
     fixes = _after(
-        st.unnest_route(scan_recent_dumps(raw.fendt_gps, as_of, n)), "timestamp", mark, True
+        st.unnest_route(dumps["fendt_gps"]), "timestamp", mark, True
     )
     store.append(
         st.stage_fendt(readings, fixes, mapping, catalog),
@@ -185,7 +186,7 @@ def daily_refresh(
 
 
 def build_staging(
-    raw: RawLayer, store: TableStore, last_dump: str | dt.date | None = None
+    raw: RawLayer, store: TableStore, last_dump: str | dt.date | None = None, mapping: DataFrame | None = None
 ) -> None:
     """Rebuild the three staging tables from every dump (up to ``last_dump``
     if given), with no lookback window and no high-water filter."""
@@ -193,12 +194,14 @@ def build_staging(
     def upto(df: DataFrame) -> DataFrame:
         return df if last_dump is None else df.where(F.col("dump_date") <= F.lit(as_date(last_dump)))
 
+    dumps = register_raw_views(raw)
     staged = build_staged(
         raw,
-        claas=upto(raw.claas),
-        wialon=upto(raw.wialon),
-        signals=upto(raw.fendt_signals),
-        gps=upto(raw.fendt_gps),
+        claas=upto(dumps["claas"]),
+        wialon=upto(dumps["wialon"]),
+        signals=upto(dumps["fendt_signals"]),
+        gps=upto(dumps["fendt_gps"]),
+        mapping=mapping,
     )
     store.replace(staged.claas, "stg_claas", sort_by=["vehicleId", "dateTime"])
     store.replace(staged.wialon, "stg_wialon", sort_by=["vehicleId", "dateTime"])
@@ -206,10 +209,11 @@ def build_staging(
 
 
 def full_refresh(
-    raw: RawLayer, store: TableStore, last_dump: str | dt.date | None = None
+    raw: RawLayer, store: TableStore, last_dump: str | dt.date | None = None, mapping: DataFrame | None = None
 ) -> None:
-    """Rebuild all five tables from every dump (up to ``last_dump`` if given)."""
-    build_staging(raw, store, last_dump)
+    """Rebuild all five tables from every dump (up to ``last_dump`` if given),
+    with the raw layer's id mapping or another one."""
+    build_staging(raw, store, last_dump, mapping)
     rebuild_outputs(raw, store)
 
 
@@ -293,3 +297,26 @@ def incremental_run_summary(
     fresh = summarize_runs(combined.join(changed, is_changed, "left_semi"))
     kept = previous_runs.join(changed, is_changed, "left_anti")
     return kept.unionByName(fresh)
+
+
+def run_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Runs that one version of the run summary adds to, changes in or removes
+    from another. Runs match on vehicle (null equals null) and start."""
+
+    def runs(df: DataFrame, when: str) -> DataFrame:
+        return df.where(F.col("runStartDatetime").isNotNull()).select(
+            F.col("vehicleId").alias(f"vehicle_{when}"), F.col("runStartDatetime").alias(f"start_{when}"),
+            F.col("runEndDatetime").alias(f"end_{when}"), F.col("distanceTraveledKm").alias(f"km_{when}"),
+        )
+
+    same = F.col("vehicle_before").eqNullSafe(F.col("vehicle_after")) & (F.col("start_before") == F.col("start_after"))
+    differs = ~F.col("end_before").eqNullSafe(F.col("end_after")) | (F.abs(F.col("km_before") - F.col("km_after")) > 0.001)
+    change = F.when(F.col("start_before").isNull(), "added").when(F.col("start_after").isNull(), "removed").when(differs, "changed")
+    return (
+        runs(before, "before").join(runs(after, "after"), same, "full")
+        .select(
+            F.coalesce("vehicle_before", "vehicle_after").alias("vehicleId"), F.coalesce("start_before", "start_after").alias("runStartDatetime"),
+            change.alias("change"), "end_before", "end_after", "km_before", "km_after",
+        )
+        .where(F.col("change").isNotNull())
+    )

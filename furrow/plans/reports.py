@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furrow.operators import intervals
 from furrow.operators import reports as rp
 from furrow.operators import staging as st
+from furrow.operators import runs as run_ops
 from furrow.operators.runs import summarize_runs
-from furrow.plans.telemetry import build_staged, layer
+from furrow.plans.telemetry import build_staged, layer, run_summary, union_vendors
+from furrow.sources.raw import read_table
 
 
 def _runs(spark: SparkSession, root: str) -> DataFrame:
-    return summarize_runs(build_staged(layer(spark, root)).combined())
+    return run_summary(spark, root)
 
 
 def daily_vehicle_distance(spark: SparkSession, root: str) -> DataFrame:
@@ -106,3 +109,14 @@ def fleet_weekly_utilization(spark: SparkSession, root: str) -> DataFrame:
     """Runs, kilometres, run hours and engine-on hours per vehicle and ISO week."""
     combined = build_staged(layer(spark, root)).combined()
     return rp.weekly_utilization(summarize_runs(combined), rp.idle_time_daily(combined))
+
+
+def run_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """The path of every run as an ordered list of positions."""
+    return run_ops.run_tracks(union_vendors(spark, root))
+
+
+def diary_job_report(spark: SparkSession, root: str) -> DataFrame:
+    """Distance, fuel and litres per hectare of every job in the work diary."""
+    staged = build_staged(layer(spark, root))
+    return intervals.diary_job_report(read_table(spark, root, "work_diary"), run_ops.segment_distances(staged.combined()), staged.unioned())

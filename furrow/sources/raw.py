@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,16 +108,24 @@ RAW_VIEWS = {
 }
 
 
-def register_raw_views(
-    raw: RawLayer, as_of: str | dt.date | None = None, n: int = 3, full_refresh: bool = False
-) -> dict[str, DataFrame]:
-    """Expose each feed as a temp view: the lookback window of a normal run,
-    or every dump on a full refresh (or when no ``as_of`` is given)."""
-    views = {}
+def register_raw_views(raw: RawLayer, as_of: str | dt.date | None = None, n: int = 3) -> dict[str, DataFrame]:
+    """Offer each feed's dumps as a named view and return the views by feed:
+    the lookback window of a normal run, or every dump without ``as_of``."""
     for feed, view in RAW_VIEWS.items():
-        df = raw.feed(feed)
-        if as_of is not None and not full_refresh:
-            df = scan_recent_dumps(df, as_of, n)
-        df.createOrReplaceTempView(view)
-        views[view] = df
-    return views
+        dumps = raw.feed(feed)
+        if as_of is not None:
+            dumps = scan_recent_dumps(dumps, as_of, n)
+        dumps.createOrReplaceTempView(view)
+    return {feed: raw.spark.table(view) for feed, view in RAW_VIEWS.items()}
+
+
+def raw_view_spans(raw: RawLayer, as_of: str | dt.date, n: int = 3) -> DataFrame:
+    """Records and dump days that each view shows in a normal run and in a full refresh."""
+    parts = []
+    for mode, day in (("normal", as_of), ("full", None)):
+        for feed, dumps in register_raw_views(raw, day, n).items():
+            parts.append(
+                dumps.agg(F.count(F.lit(1)).alias("records"), F.min("dump_date").alias("first_dump"), F.max("dump_date").alias("last_dump"))
+                .select(F.lit(mode).alias("mode"), F.lit(RAW_VIEWS[feed]).alias("view_name"), "records", "first_dump", "last_dump")
+            )
+    return reduce(DataFrame.unionByName, parts)
