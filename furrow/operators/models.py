@@ -151,6 +151,20 @@ def coolant_anomalies(readings: DataFrame, z_limit: float = 3.0, min_rows: int =
     )
 
 
+def overheated_readings(readings: DataFrame, limit: float = 5.0) -> DataFrame:
+    """Coolant readings far above what their machine shows when warm.
+
+    A machine's usual warm range is learned from its median and upper quartile,
+    which neither cold starts nor rare faults move. A reading is unusual when it
+    lies over ``limit`` times their distance (at least 1 degree) above the median."""
+    t = F.col("coolantTemperatureC")
+    rows = readings.where(F.col("vehicleId").isNotNull() & F.col("dateTime").isNotNull() & t.isNotNull()).select("vehicleId", "dateTime", t)
+    usual = rows.groupBy("vehicleId").agg(F.percentile_approx(t, [0.5, 0.75], 10_000).alias("_usual"))
+    median, upper = F.get("_usual", F.lit(0)), F.get("_usual", F.lit(1))
+    unusual = t > median + limit * F.greatest(upper - median, F.lit(1.0))
+    return rows.join(usual, "vehicleId").select("vehicleId", "dateTime", unusual.alias("is_anomaly"))
+
+
 # Work-mode thresholds: ground speed (km/h) that counts as moving, and mean
 # moving speed from which a run is road transport.
 MOVING_KPH = 1.0

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from furrow.operators import approx, graph, intervals, models, stays, tracker_matches
 from furrow.operators import reports as rp
@@ -86,8 +85,8 @@ def work_mode_check(spark: SparkSession, root: str) -> DataFrame:
 
 def cooling_fault_warnings(spark: SparkSession, root: str) -> DataFrame:
     """Unusual coolant readings in the three days before every workshop repair."""
-    readings = build_staged(layer(spark, root)).combined().withColumn("engineLoadPct", F.col("loadAtCurrSpeedPct"))
-    return intervals.cooling_fault_warnings(read_table(spark, root, "workshop_log"), models.coolant_anomalies(readings))
+    readings = build_staged(layer(spark, root)).combined()
+    return intervals.cooling_fault_warnings(read_table(spark, root, "workshop_log"), models.overheated_readings(readings))
 
 
 def suggest_tracker_mapping(spark: SparkSession, root: str) -> DataFrame:
