@@ -5,7 +5,9 @@ strings. Beyond them, a string in a sensitive context (after a word such as
 ``credential`` and a colon or equals sign, or after ``bearer``) is compressed
 with Zstandard, primed with the surrounding text and a dictionary of common
 identifiers. Names, placeholders and repeated values cost few extra bytes;
-random keys cost about as many as they have characters, and are reported.
+random keys cost about as many as they have characters, and are reported. A
+string of any length is measured whole, and then by its longer parts between
+dots, since signed tokens carry readable claims before a random signature.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _SENSITIVE = re.compile(
     r"""(?:(?:credentials?|private|auth[a-z]*|access|key|pwd|pass|login|session|signature)[a-z_-]*["']?\s{0,3}[:=]\s{0,3}["']?|\bbearer\s{1,3})"""
-    r"([A-Za-z0-9+/_.=~-]{12,200})(?![A-Za-z0-9+/_.=~-])",
+    r"([A-Za-z0-9+/_.=~-]{12,})",
     re.IGNORECASE | re.ASCII,
 )
 # Identifiers and placeholders that commonly stand where a secret could.
@@ -43,6 +45,8 @@ CONTEXT = 2048
 # Extra compressed bytes per character from which a string counts as random.
 # Random letters and digits carry about 6 bits each, or 0.75 bytes.
 NOVELTY = 0.7
+# Characters from which a part between dots is measured by itself.
+PART = 32
 
 
 _PRIMED = zstandard.ZstdCompressionDict(_IDENTIFIERS, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -57,6 +61,12 @@ def extra_bytes(candidate: bytes, context: bytes) -> int:
     return len(compressor.compress(around + candidate)) - len(compressor.compress(around))
 
 
+def is_novel(candidate: str, context: str) -> bool:
+    """Whether ``candidate``, or a longer part of it between dots, looks random in ``context``."""
+    parts = [x for x in candidate.split(".") if PART <= len(x) < len(candidate)]
+    return any(extra_bytes(x.encode(), context.encode()) >= NOVELTY * len(x) for x in (candidate, *parts))
+
+
 def find_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every finding, in order; kinds number KINDS, and
     ends are exclusive. Positions count code points."""
@@ -69,7 +79,7 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
         if any(a < end and start < b for a, _, b in known):
             continue
         context = text[max(0, start - CONTEXT) : start] + text[end : end + CONTEXT]
-        if extra_bytes(m[1].encode(), context.encode()) >= NOVELTY * (end - start):
+        if is_novel(m[1], context):
             spans.append((start, 3, end))
     return sorted(spans)
 
