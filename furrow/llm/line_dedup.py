@@ -16,6 +16,10 @@ an exact set-similarity join:
 Word frequencies are counted over the whole corpus in ``BUCKETS`` hash
 buckets, which keeps the order small enough to hand to every task. Any fixed
 order gives the same result; a good one only saves comparisons.
+
+Short sets can only match equal ones (at 90%, sets of under nine words), so
+they take part in the first step alone. Writing without spaces counts as one
+word, so such lines are removed when they are equal, not when they are similar.
 """
 
 from __future__ import annotations
@@ -69,7 +73,9 @@ def _line_sets(text: bytes, counts: np.ndarray, percent: int, min_words: int) ->
     first = np.concatenate([[0], np.flatnonzero(number[1:] != number[:-1]) + 1])
     lines = number[first]
     sizes = sizes[lines]
-    prefix = sizes + (-percent * sizes) // 100 + 1
+    # One more word than n leaves a similarity of n / (n + 1) at most. Sets for
+    # which that is too little match no other set and need no prefix.
+    prefix = np.where(sizes * (100 - percent) < percent, 0, sizes + (-percent * sizes) // 100 + 1)
     place = np.arange(len(words)) - np.repeat(first, sizes)
     # Each word flips one of 128 bits, held in two columns.
     flipped, upper = _ONE << (words & _SIX_BITS), (words >> np.uint64(6) & _ONE).astype(bool)
@@ -206,12 +212,12 @@ def _verify(percent: int):
     return run
 
 
-def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5, block_words: int = BLOCK_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 1, block_words: int = BLOCK_WORDS) -> DataFrame:
     """(doc_id, lines): the numbers, from 0, of the lines to remove from each document.
 
     Lines are split at line feeds and compared by their distinct words, with A
-    to Z lower-cased. Lines of fewer than ``min_words`` distinct words are left
-    alone. Rows without doc_id are not compared. Rows that repeat a doc_id
+    to Z lower-cased. Lines without words, and those of fewer than ``min_words``
+    distinct ones, are left alone. Rows without doc_id are not compared. Rows that repeat a doc_id
     count as one document, so a repeated row does not remove itself.
     """
     spark = docs.sparkSession
@@ -260,7 +266,7 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5, block
     )
 
 
-def without_repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 1) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``, and
     removed_lines, how many went.
 
