@@ -32,8 +32,8 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_doc")).distinct()
+    """One document of each group of near-duplicates, which are at least 80% alike."""
+    kept = near_duplicates(docs, percent=80).where("kept").select(F.col("doc_id").alias("_doc")).distinct()
     named = docs.join(kept, F.col("doc_id") == F.col("_doc"), "left_semi").dropDuplicates(["doc_id"])
     return named.unionByName(docs.where(F.col("doc_id").isNull())).select(*docs.columns)
 

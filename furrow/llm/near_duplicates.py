@@ -18,7 +18,8 @@ through others, form a group whose name is its smallest ``doc_id``.
    lost and no task holds an unbounded family.
 
 With the default ten bands of three minhashes, two documents of similarity
-0.85 share no table with a probability of about 0.00015, and less above it.
+0.85 share no table with a probability of about 0.00015, and less above it; at
+0.8 it is about 0.0015.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ ROWS = 3
 SKETCH = 32
 # Of 32 four-bit minhashes, how many must agree for neighbours to join a
 # family. Documents of similarity 0.85 agree in 27 on average and in fewer
-# than 18 with a probability below 0.00001.
+# than 18 with a probability below 0.00001; at 0.8 it is below 0.0003.
 AGREE = 18
 # Shingles that one side of a comparison may hold in a task.
 BLOCK_SHINGLES = 2_000_000
