@@ -71,9 +71,9 @@ def _problems() -> Column:
     )
 
 
-def linked_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per call and per result: conv_id, call_id, kind (call or
-    result), depth, turn, problems (array of text) and line (canonical JSON).
+def linked_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, messages: DataFrame | None = None) -> DataFrame:
+    """One row per call, result and message: conv_id, call_id, kind (call,
+    result or message), depth, turn, problems (array of text) and line (canonical JSON).
     Sorted by conv_id, depth, turn, call_id and kind, the lines are the chat.
 
     - ``calls``: conv_id, turn, call_id, name, arguments (JSON text) and uses,
@@ -81,9 +81,12 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     - ``results``: conv_id, turn, call_id, content.
     - ``tools``: name, parameter, type (string, number, boolean, array or
       object) and required.
+    - ``messages``: conv_id, turn, role, content: turns that are neither calls
+      nor results, such as instructions to the assistant. All come back, with a
+      null call_id and, as they wait for no call, depth 0.
 
-    Of rows that repeat a call or a result, the first by turn counts. Rows
-    without conv_id or call_id cannot be linked and are left out. A call that
+    Of rows that repeat a call or a result, the first by turn counts. Calls and
+    results without conv_id or call_id cannot be linked and are left out. A call that
     uses an unknown call starts a chat of its own. Calls that use each other in
     a circle have a null depth. A result without a call, and a call without a
     result, say so in problems. Other columns are ignored.
@@ -118,4 +121,16 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
         .withColumn("kind", F.lit("result"))
         .withColumn("line", result_line)
     )
-    return said.select(*columns).unionByName(heard.select(*columns))
+    chat = said.select(*columns).unionByName(heard.select(*columns))
+    if messages is None:
+        return chat
+    told = messages.select(
+        "conv_id",
+        F.lit(None).cast("string").alias("call_id"),
+        F.lit("message").alias("kind"),
+        F.lit(0).cast("long").alias("depth"),
+        "turn",
+        F.array().cast("array<string>").alias("problems"),
+        F.to_json(F.struct(F.coalesce("content", F.lit("")).alias("content"), "role")).alias("line"),
+    )
+    return chat.unionByName(told)
