@@ -20,8 +20,9 @@ from pyspark.sql.types import DoubleType, StringType
 
 from furrow.llm.shingles import distinct, shingle_hashes
 
-# One shingle in so many is kept.
-SCALE = 16
+# One shingle in so many is kept. Fewer leave short texts with a handful of
+# hashes, which say little about how alike they are.
+SCALE = 4
 _LIMIT = np.uint64(2**64 // SCALE)
 
 
