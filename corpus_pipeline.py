@@ -17,11 +17,13 @@ from furrow.llm.near_duplicates import near_duplicates
 from furrow.llm.packing import packed, tokenized_pieces
 from furrow.llm.quality import quality_scores
 from furrow.llm.tables import stored, table
+from furrow.llm.toxicity import toxicity_scores
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    return quality_scores(docs, table(spark, sf_dir, "labels")).where("accepted").select(*docs.columns)
+    """Documents that the quality classifier accepts and that are not toxic."""
+    labels = table(spark, sf_dir, "labels")
+    return quality_scores(toxicity_scores(docs, labels), labels).where("accepted and not toxic").select(*docs.columns)
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
