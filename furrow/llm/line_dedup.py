@@ -9,9 +9,10 @@ an exact set-similarity join:
    share one of their first few words (the prefix), so only sets that meet on
    such a word are compared, and of those only pairs that pass the length,
    position and bitmap bounds, none of which loses a match.
-3. Lines joined by such pairs form families. Families are split into blocks
-   that meet two by two in tasks of bounded size, where the Jaccard similarity
-   is verified on the full sets.
+3. Lines joined by such pairs form families. There the Jaccard similarity is
+   verified on the full sets, in tasks of bounded size: first between each line
+   and the family's first one, which settles a large family of like lines at a
+   cost in proportion to its size, then between those not yet matched and all others.
 
 Word frequencies are counted over the whole corpus in ``BUCKETS`` hash
 buckets, which keeps the order small enough to hand to every task. Any fixed
@@ -32,11 +33,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.shingles import distinct, located_words, mixed, word_hashes
-from furrow.llm.tables import paired_tasks, runs_of, stored, table
+from furrow.llm.tables import apart_tasks, hub_tasks, runs_of, stored, table
 from furrow.operators.graph import connected_components
 
 BUCKETS = 1 << 16
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 500_000
+# Over how many tasks the uses of one line are spread to look up its verdict.
+COPIES = 8
 _BUCKET_SHIFT = np.uint64(48)
 _ONE, _SIX_BITS = np.uint64(1), np.uint64(63)
 
@@ -90,18 +93,18 @@ def _described(counts: np.ndarray, percent: int, min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for *row, text in zip(batch.column("doc_id").to_pylist(), batch.column("version").to_pylist(), batch.column("text")):
                 if (lines := _line_sets(text.as_py(), counts, percent, min_words)) is not None:
-                    ids.append(np.full(len(lines[0]), doc_id))
+                    ids.append(np.repeat(np.array([row]), len(lines[0]), axis=0))
                     found.append(lines)
             if not found:
                 continue
             number, key, size, bits, prefix, words = (np.concatenate(x) for x in zip(*found))
             ends = np.concatenate([[0], np.cumsum(prefix * 4)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(ids)), pa.array(number.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(size.astype(np.int32)),
+                [*map(pa.array, np.concatenate(ids).T.copy()), pa.array(number.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(size.astype(np.int32)),
                  *[pa.array(half.copy().view(np.int64)) for half in bits.T], pa.Array.from_buffers(pa.binary(), len(prefix), [None, pa.py_buffer(ends), pa.py_buffer(words)])],
-                ["doc_id", "line", "set_key", "size", "high", "low", "prefix"],
+                ["doc_id", "version", "line", "set_key", "size", "high", "low", "prefix"],
             )
 
     return run
@@ -168,19 +171,14 @@ def _families(percent: int):
 
 
 def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word sets of the lines that go to a task."""
+    """The word sets of lines that belong to a family."""
     for batch in batches:
         rows = []
-        for doc_id, text, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("wanted").to_pylist()):
+        for text, wanted in zip(batch.column("text"), batch.column("wanted").to_pylist()):
             lines = text.as_py().split(b"\n")
-            for x in wanted:
-                words = distinct(mixed(word_hashes(lines[x["line"]])))
-                rows.append((x["task"], doc_id, x["line"], x["set_key"], words.tobytes()))
-        columns = list(zip(*rows)) or [[]] * 5
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()))],
-            ["task", "doc_id", "line", "set_key", "words"],
-        )
+            rows += [(x["set_key"], distinct(mixed(word_hashes(lines[x["line"]]))).tobytes()) for x in wanted]
+        columns = list(zip(*rows)) or [[]] * 2
+        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary())], ["set_key", "words"])
 
 
 def later_matches(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -212,18 +210,23 @@ def _verify(percent: int):
     return run
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with an id, with _doc and _version, a hash of the text that tells rows with one id apart."""
+    return docs.where(F.col("doc_id").isNotNull()).withColumns({"_doc": F.col("doc_id").cast("long"), "_version": F.xxhash64(F.col("text").cast("binary"))})
+
+
 def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 1, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """(doc_id, lines): the numbers, from 0, of the lines to remove from each document.
+    """(doc_id, version, lines): the numbers, from 0, of the lines to remove
+    from each document; version is a hash of its text.
 
     Lines are split at line feeds and compared by their distinct words, with A
     to Z lower-cased. Lines without words, and those of fewer than ``min_words``
-    distinct ones, are left alone. Rows without doc_id are not compared. Rows that repeat a doc_id
-    count as one document, so a repeated row does not remove itself.
+    distinct ones, are left alone. Rows without doc_id are not compared.
+    Different texts with one doc_id are documents of their own, in an order by
+    their hashes; rows that repeat both count as one document, so a repeated
+    row does not remove itself.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).where(
-        F.col("doc_id").isNotNull() & F.col("text").isNotNull()
-    )
+    texts = _keyed(docs).where(F.col("text").isNotNull()).select(F.col("_doc").alias("doc_id"), F.col("_version").alias("version"), F.col("text").cast("binary").alias("text"))
     # At most BUCKETS rows, whatever the corpus holds.
     found = texts.select("text").mapInArrow(_count_words, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(BUCKETS, dtype=np.int64)
@@ -231,37 +234,43 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 1, block
 
     lines = stored(
         texts.mapInArrow(
-            _described(counts, percent, min_words), "doc_id long, line int, set_key long, size int, high long, low long, prefix binary"
+            _described(counts, percent, min_words), "doc_id long, version long, line int, set_key long, size int, high long, low long, prefix binary"
         ),
         "lines",
     )
-    told = ["doc_id", "line", "size", "high", "low", "prefix"]
-    first = stored(lines.groupBy("set_key").agg(F.min(F.struct(*told)).alias("at")).select("set_key", *[f"at.{c}" for c in told]), "first-lines")
+    place = ["doc_id", "version", "line"]
+    told = [*place, "size", "high", "low", "prefix"]
+    smallest = [F.min(F.struct(*told)).alias("at"), F.count(F.lit(1)).alias("uses")]
+    first = stored(lines.groupBy("set_key").agg(*smallest).select("set_key", "uses", *[f"at.{c}" for c in told]), "first-lines")
 
     prefixes = first.mapInArrow(_prefix_rows, "word int, extent long, set_key long, high long, low long")
     links = prefixes.repartition("word").sortWithinPartitions("word", "extent").mapInArrow(_families(percent), "src long, dst long")
     families = connected_components(links)
 
-    sizes = first.select(F.col("set_key").alias("node"), F.col("size").alias("n"))
-    tasks = paired_tasks(families.join(sizes, "node"), block_words).withColumnRenamed("node", "set_key")
-    wanted = tasks.join(first.select("set_key", "doc_id", "line"), "set_key").groupBy("doc_id").agg(F.collect_list(F.struct("task", "line", "set_key")).alias("wanted"))
-    # The whole rows are joined here, so that a later join by doc_id can reuse this shuffle.
-    compared = (
-        docs.where(F.col("doc_id").isNotNull())
-        .join(wanted.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"))
-        .select(F.col("_doc").alias("doc_id"), F.col("text").cast("binary").alias("text"), "wanted")
-        .mapInArrow(_wanted_lines, "task long, doc_id long, line int, set_key long, words binary")
-        .repartition("task")
-        .sortWithinPartitions("task", "doc_id", "line")
-    )
-    matched = compared.mapInArrow(_verify(percent), "set_key long").distinct().withColumn("matched", F.lit(True))
-
-    verdicts = first.select("set_key", F.struct("doc_id", "line").alias("first")).join(matched, "set_key", "left")
+    members = stored(families.join(first.select(F.col("set_key").alias("node"), F.col("size").alias("n"), *place), "node"), "families")
+    wanted = members.groupBy("doc_id", "version").agg(F.collect_list(F.struct("line", F.col("node").alias("set_key"))).alias("wanted"))
+    # The whole rows are joined here, so that a later join by document can reuse this shuffle.
+    wanted = wanted.withColumnsRenamed({"doc_id": "_doc", "version": "_version"})
+    sets = _keyed(docs).join(wanted, ["_doc", "_version"]).select(F.col("text").cast("binary").alias("text"), "wanted").mapInArrow(_wanted_lines, "set_key long, words binary")
+
+    def matched(tasks: DataFrame) -> DataFrame:
+        placed = tasks.join(members.select("node", *place), "node").withColumnRenamed("node", "set_key")
+        compared = sets.join(placed, "set_key").repartition("task").sortWithinPartitions("task", *place)
+        return compared.select("task", "set_key", "words").mapInArrow(_verify(percent), "set_key long").distinct()
+
+    hubs = members.groupBy("component").agg(F.min(F.struct(*place, "node")).alias("first")).select("component", F.col("first.node").alias("first"))
+    early = matched(hub_tasks(members.join(hubs, "component").withColumn("hub", F.col("node") == F.col("first")), block_words))
+    known = members.join(early.select(F.col("set_key").alias("node"), F.lit(0).alias("settled")), "node", "left")
+    late = matched(apart_tasks(known, block_words))
+
+    verdicts = first.join(early.unionByName(late).distinct().withColumn("matched", F.lit(True)), "set_key", "left").where("matched or uses > 1")
+    # A line that is found everywhere is spread over as many tasks as a verdict has copies.
+    copies = verdicts.select("set_key", F.struct(*place).alias("first"), "matched", F.explode(F.array(*map(F.lit, range(COPIES)))).alias("copy"))
     return (
-        lines.select("set_key", "doc_id", "line")
-        .join(verdicts, "set_key")
-        .where(F.col("matched") | (F.struct("doc_id", "line") != F.col("first")))
-        .groupBy("doc_id")
+        lines.select("set_key", *place, F.pmod(F.xxhash64("doc_id"), F.lit(COPIES)).cast("int").alias("copy"))
+        .join(copies, ["set_key", "copy"])
+        .where(F.col("matched") | (F.struct(*place) != F.col("first")))
+        .groupBy("doc_id", "version")
         .agg(F.sort_array(F.collect_set("line")).alias("lines"))
     )
 
@@ -274,16 +283,17 @@ def without_repeated_lines(docs: DataFrame, percent: int = 90, min_words: int =
     lines all repeat earlier ones becomes empty. A column of ``docs`` named
     removed_lines is replaced.
     """
-    removed = repeated_lines(docs, percent, min_words).select(F.col("doc_id").alias("_doc"), F.col("lines").alias("_lines"))
-    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_lines", i))
+    removed = repeated_lines(docs, percent, min_words).toDF("_doc", "_version", "_lines")
+    lines = F.split("text", "\n", -1)
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_lines"), lambda i: F.get(lines, i))
     docs = docs.drop("removed_lines")
-    named = docs.where(F.col("doc_id").isNotNull()).join(removed, F.col("doc_id") == F.col("_doc"), "left")
-    unnamed = docs.where(F.col("doc_id").isNull()).withColumns({"_doc": F.lit(None).cast("long"), "_lines": F.lit(None).cast("array<int>")})
+    unnamed = docs.where(F.col("doc_id").isNull()).withColumn("_lines", F.lit(None).cast("array<int>"))
     return (
-        named.unionByName(unnamed)
+        _keyed(docs).join(removed, ["_doc", "_version"], "left").drop("_doc", "_version")
+        .unionByName(unnamed)
         .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
         .withColumn("removed_lines", F.coalesce(F.size("_lines"), F.lit(0)))
-        .drop("_doc", "_lines")
+        .drop("_lines")
     )
 
 

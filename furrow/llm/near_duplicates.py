@@ -13,9 +13,10 @@ through others, form a group whose name is its smallest ``doc_id``.
    neighbours with similar sketches is joined to its smallest document, so a
    key shared by very many documents costs a sort, never all its pairs. The
    joined documents form families that hold every probable link.
-4. Each family is compared on full shingle sets. Large families are split into
-   blocks, and every two blocks meet in a task of bounded size, so no link is
-   lost and no task holds an unbounded family.
+4. Each family is compared on full shingle sets, in blocks of bounded size.
+   First every member meets the family's smallest document, which settles a
+   large family of copies at a cost in proportion to its size. Then only members
+   of groups that are still apart are compared two by two, so no link is lost.
 
 With the default ten bands of three minhashes, two documents of similarity
 0.85 share no table with a probability of about 0.00015, and less above it; at
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.shingles import mixed, shingle_set
-from furrow.llm.tables import paired_tasks, runs_of, stored, table
+from furrow.llm.tables import apart_tasks, hub_tasks, runs_of, stored, table
 from furrow.operators.graph import connected_components
 
 WIDTH = 5
@@ -44,7 +45,7 @@ SKETCH = 32
 # than 18 with a probability below 0.00001; at 0.8 it is below 0.0003.
 AGREE = 18
 # Shingles that one side of a comparison may hold in a task.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 500_000
 
 _NIBBLES = np.uint64(0x1111111111111111)
 
@@ -77,8 +78,8 @@ def _signatures(bands: int):
                 keys.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
                 signatures.append(_minhashes(found, a, b).tobytes() if len(found) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
-                ["doc_id", "n_shingles", "set_key", "signature"],
+                [batch.column("doc_id"), batch.column("version"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
+                ["doc_id", "version", "n_shingles", "set_key", "signature"],
             )
 
     return run
@@ -108,10 +109,10 @@ def _table_rows(bands: int):
                 for turn in range(SKETCH):
                     turned = np.roll(bits, turn, axis=1)
                     halves[0, :, turn], halves[1, :, turn] = turned[:, :16] @ places, turned[:, 16:] @ places
-                ids = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), len(rows))
+                ids = np.repeat(batch.column("node").to_numpy(zero_copy_only=False), len(rows))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x.ravel().view(np.int64)) for x in (keys, halves[0][:, turns], halves[1][:, turns], ids)],
-                    ["key", "high", "low", "doc_id"],
+                    ["key", "high", "low", "node"],
                 )
 
     return run
@@ -126,7 +127,7 @@ def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        now = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "high", "low", "doc_id")])
+        now = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "high", "low", "node")])
         if held is not None:
             now = np.concatenate([held, now], axis=1)
         held = now[:, -1:].copy()
@@ -185,7 +186,7 @@ def confirmed_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int
 def _compare(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in runs_of(batches, "task"):
-            ids = members.column("doc_id").to_pylist()
+            ids = members.column("node").to_pylist()
             links = confirmed_links([shingle_set(x.as_py(), WIDTH) for x in members.column("text")], percent)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([ids[i] for i, _ in links], pa.int64()), pa.array([ids[j] for _, j in links], pa.int64())], ["src", "dst"]
@@ -196,8 +197,9 @@ def _compare(percent: int):
 
 def near_duplicates(docs: DataFrame, percent: int = 85, bands: int = 10, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles (distinct
-    shingles), component_id (the smallest doc_id of its group) and kept
-    (whether the document is that one).
+    shingles), component_id (the smallest doc_id of its group), kept (whether
+    the document is that one) and version (a hash of the text, which tells rows
+    with the same doc_id apart).
 
     - A null text or one without words has no shingles and is linked with
       nothing; a text of fewer than five words is one shingle.
@@ -206,42 +208,55 @@ def near_duplicates(docs: DataFrame, percent: int = 85, bands: int = 10, block_s
     - Rows that repeat a doc_id each get the group of their own text.
     - Other columns of ``docs`` are ignored, whatever their names.
     """
-    if docs.schema["doc_id"].dataType.simpleString() != "bigint":
-        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    text = F.col("text").cast("binary")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
     sets = stored(
-        texts.mapInArrow(_signatures(bands), "doc_id long, n_shingles long, set_key binary, signature binary"), "shingle-sets"
+        texts.mapInArrow(_signatures(bands), "doc_id long, version long, n_shingles long, set_key binary, signature binary"), "shingle-sets"
     )
-    named = sets.where(F.col("doc_id").isNotNull() & F.col("set_key").isNotNull())
-    first = stored(named.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")), "distinct-sets")
+    # Every distinct set is a node, represented by its smallest document.
+    smallest = F.min(F.struct("doc_id", "version", "n_shingles", "signature")).alias("at")
+    named = sets.where(F.col("doc_id").isNotNull() & F.col("set_key").isNotNull()).groupBy("set_key").agg(smallest)
+    first = stored(named.select("set_key", "at.*", F.monotonically_increasing_id().alias("node")), "distinct-sets")
 
     # Families of probable links.
-    signed = named.join(first.select("set_key", "doc_id"), ["set_key", "doc_id"], "left_semi")
-    rows = signed.select("doc_id", "signature").mapInArrow(_table_rows(bands), "key long, high long, low long, doc_id long")
-    shuffled = rows.repartition("key").sortWithinPartitions("key", "high", "low", "doc_id")
+    rows = first.select("node", "signature").mapInArrow(_table_rows(bands), "key long, high long, low long, node long")
+    shuffled = rows.repartition("key").sortWithinPartitions("key", "high", "low", "node")
     families = connected_components(gathered(shuffled.mapInArrow(_families, "src long, dst long")))
 
-    # Full comparison, in tasks of two blocks each.
-    members = families.join(first.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_shingles").alias("n")), "node")
-    tasks = paired_tasks(members, block_shingles).withColumnRenamed("node", "doc_id")
-    compared = texts.join(tasks, "doc_id").select("task", "doc_id", "text").repartition("task").sortWithinPartitions("task", "doc_id")
-    groups = connected_components(compared.mapInArrow(_compare(percent), "src long, dst long"))
-
-    labels = first.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "set_key", F.coalesce("component", "doc_id").alias("component_id")
+    # Full comparison: with the smallest of the family, then between groups still apart.
+    members = stored(
+        texts.join(families.join(first.select("node", "doc_id", "version", F.col("n_shingles").alias("n")), "node"), ["doc_id", "version"])
+        .dropDuplicates(["doc_id", "version"])
+        .select("node", "component", "n", "text"),
+        "families",
     )
+
+    def compared(tasks: DataFrame) -> DataFrame:
+        together = members.select("node", "text").join(tasks, "node").repartition("task").sortWithinPartitions("task", "node")
+        return together.mapInArrow(_compare(percent), "src long, dst long")
+
+    known = members.select("node", "component", "n")
+    links = stored(compared(hub_tasks(known.withColumn("hub", F.col("node") == F.col("component")), block_shingles)), "links")
+    groups = connected_components(links).withColumnRenamed("component", "group")
+    grouped = known.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    sizes = grouped.groupBy("component", "group").agg(F.sum("n").alias("all"))
+    whole = sizes.groupBy("component").agg((F.count(F.lit(1)) == 1).alias("whole"))
+    # Small groups share blocks, in which their members are compared again.
+    settled = F.when(F.col("whole") | (F.col("all") > block_shingles), F.col("group"))
+    apart = grouped.join(sizes, ["component", "group"]).join(whole, "component").select("node", "component", "n", settled.alias("settled"))
+    groups = connected_components(links.unionByName(compared(apart_tasks(apart, block_shingles))))
+
+    labels = first.join(groups, "node", "left").select("set_key", "doc_id", F.coalesce("component", "node").alias("component"))
+    names = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    labels = labels.join(names, "component").select("set_key", "component_id")
     # Documents without shingles get a key of their own, so they do not meet in one task.
     own = F.concat(F.lit("doc "), F.coalesce(F.col("doc_id").cast("string"), F.lit("without id"))).cast("binary")
     alone = F.when(F.col("doc_id").isNull() | F.col("set_key").isNull(), own).otherwise(F.col("set_key"))
+    group = F.coalesce("component_id", "doc_id")
     return (
-        sets.select("doc_id", "n_shingles", alone.alias("set_key"))
+        sets.select("doc_id", "version", "n_shingles", alone.alias("set_key"))
         .join(labels, "set_key", "left")
-        .select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("component_id", "doc_id").alias("component_id"),
-            (F.coalesce(F.col("component_id"), F.col("doc_id")).eqNullSafe(F.col("doc_id"))).alias("kept"),
-        )
+        .select("doc_id", "n_shingles", group.alias("component_id"), group.eqNullSafe(F.col("doc_id")).alias("kept"), "version")
     )
 
 

@@ -40,37 +40,38 @@ def _byte_alphabet() -> dict[str, int]:
 
 
 class TextTokenizer:
-    """Token ids of a byte-level BPE tokenizers file, special tokens read as ordinary text.
+    """Token ids of a byte-level BPE tokenizers file. Special tokens spelled out
+    in a text are read as such, or with ``special=False`` as ordinary text.
 
     The vocabulary is handed to tiktoken, which gives the same ids several
     times faster. Its pattern matcher recurses over long white space, so texts
-    with such runs go to the tokenizers library."""
+    with such runs go to the tokenizers library, and so do those with special tokens."""
 
     SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     RUN = 1000
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = True):
         import tiktoken
         from tokenizers import Tokenizer
 
         self._slow = Tokenizer.from_file(path)
-        self._slow.encode_special_tokens = True
+        self._slow.encode_special_tokens = not special
         alphabet = _byte_alphabet()
-        special = {x.content for x in self._slow.get_added_tokens_decoder().values()}
-        ranks = {bytes(alphabet[c] for c in word): i for word, i in self._slow.get_vocab().items() if word not in special}
+        added = {x.content for x in self._slow.get_added_tokens_decoder().values()}
+        ranks = {bytes(alphabet[c] for c in word): i for word, i in self._slow.get_vocab().items() if word not in added}
         self._fast = tiktoken.Encoding("vocabulary", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._long_run = re.compile(r"\s{%d}" % self.RUN)
+        self._for_slow = re.compile("|".join([r"\s{%d}" % self.RUN, *(map(re.escape, added) if special else [])]))
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if len(text) >= self.RUN and self._long_run.search(text):
+        if self._for_slow.search(text):
             found = self._slow.encode(text, add_special_tokens=False).ids
         else:
             found = self._fast.encode_ordinary(text)
         return np.array(found, dtype="<u4").tobytes()
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_LENGTH, with_ids: bool = False) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_LENGTH, with_ids: bool = False, special: bool = True) -> DataFrame:
     """Token pieces of at most ``limit`` ids, one row each: doc_id, piece (from
     0), start (ids of the document before it), length, ids_crc32 and, with
     ``with_ids``, the ids themselves as little-endian unsigned 32-bit integers.
@@ -78,12 +79,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_LENG
     Every document ends with the id 2; a null or empty text is that id alone.
     Only documents over ``limit`` are cut: the first piece takes the remainder
     and all others are full. ``tokenizer`` is the path of a tokenizers file
-    that every executor can read.
+    that every executor can read; without ``special``, its special tokens are
+    ordinary text where a document spells them out.
     """
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextTokenizer(tokenizer)
+        encoder = TextTokenizer(tokenizer, special)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -146,20 +148,19 @@ def packing_plan(histogram: dict[int, int], limit: int = SEQUENCE_LENGTH) -> lis
     """(repeats, piece lengths) of sequences that use every counted piece once.
 
     With few pieces, patterns that occur once can leave an awkward rest. The
-    fit then counts only from two repeats on, or not at all, if that takes
-    fewer sequences."""
+    fit then counts only from two repeats on, if that takes fewer sequences."""
     counts = np.zeros(limit + 1, dtype=np.int64)
     for length, count in histogram.items():
         counts[length] = count
-    plans = [_plan(counts.copy(), limit, least) for least in (1, 2, np.inf)]
+    plans = [_plan(counts.copy(), limit, least) for least in (1, 2)]
     return min(plans, key=lambda plan: sum(times for times, _ in plan))
 
 
-def _plan(left: np.ndarray, limit: int, least: float) -> list[tuple[int, tuple[int, ...]]]:
+def _plan(left: np.ndarray, limit: int, least: int) -> list[tuple[int, tuple[int, ...]]]:
     """Fitted patterns with at least ``least`` repeats, then the rest by best fit."""
     plan = [(int(left[limit]), (limit,))] if left[limit] else []
     left[limit] = 0
-    patterns = _patterns(np.flatnonzero(left), limit) if least < np.inf else []
+    patterns = _patterns(np.flatnonzero(left), limit)
     if patterns:
         repeats = _fitted(left, patterns)
         for i in np.argsort(-repeats, kind="stable"):

@@ -5,7 +5,7 @@ The mean quality of its host, and of its section within the host, is estimated
 from that evidence with beta priors: sections shrink toward their host and
 hosts toward the corpus, the more the fewer documents they have. How strongly
 is estimated from the spread between hosts and between sections. A document's
-posterior joins its own evidence with its section's mean.
+posterior joins its own evidence with its section's mean without it.
 
 The model is fitted on a bounded sample of labelled documents, of which only a
 few numbers per row leave the cluster.
@@ -140,16 +140,19 @@ def quality_scores(
     whole = sections.agg(F.sum("good") / F.sum("n")).first()[0]
     mean = base if whole is None else whole
     hosts = sections.groupBy("_host").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).withColumn("prior", F.lit(mean))
-    k = _strength(hosts)
-    hosts = hosts.select("_host", ((F.col("good") + k * F.col("prior")) / (F.col("n") + k)).alias("host_quality"))
-    sections = sections.join(hosts, "_host").withColumn("prior", F.col("host_quality"))
-    k = _strength(sections)
-    sections = sections.select(
-        "_host", "_section", "host_quality", ((F.col("good") + k * F.col("prior")) / (F.col("n") + k)).alias("section_quality")
-    )
+    host_strength = _strength(hosts)
+    shrunk = lambda good, n, strength, prior: (good + strength * prior) / (n + strength)
+    hosts = hosts.select("_host", F.col("n").alias("_host_n"), F.col("good").alias("_host_good"))
+    sections = sections.join(hosts, "_host").withColumn("prior", shrunk(F.col("_host_good"), F.col("_host_n"), host_strength, mean))
+    strength = _strength(sections)
+    # A document's own text speaks for it once, so it is left out of its groups.
+    host_quality = shrunk(F.greatest(F.col("_host_good") - probability, F.lit(0.0)), F.col("_host_n") - 1, host_strength, mean)
+    section_quality = shrunk(F.greatest(F.col("_good") - probability, F.lit(0.0)), F.col("_n") - 1, strength, F.col("host_quality"))
     posterior = F.col("evidence") + _logit(F.col("section_quality"))
     return (
-        judged.join(sections, ["_host", "_section"])
+        judged.join(sections.drop("prior").withColumnsRenamed({"n": "_n", "good": "_good"}), ["_host", "_section"])
+        .withColumn("host_quality", host_quality)
+        .withColumn("section_quality", section_quality)
         .withColumn("evidence", F.col("_score") - _logit(F.lit(base)))
         .withColumn("quality", 1 / (1 + F.exp(-posterior)))
         .withColumn("accepted", F.col("quality") >= threshold)

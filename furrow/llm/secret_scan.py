@@ -28,11 +28,10 @@ KINDS = ("assign", "access", "hex", "novel")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_SENSITIVE = re.compile(
-    r"""(?:(?:credentials?|private|auth[a-z]*|access|key|pwd|pass|login|session|signature)[a-z_-]*["']?\s{0,3}[:=]\s{0,3}["']?|\bbearer\s{1,3})"""
-    r"([A-Za-z0-9+/_.=~-]{12,})",
-    re.IGNORECASE | re.ASCII,
-)
+# A whole word and the colon or equals sign after it, or ``bearer``; then what the word must hold, and the value.
+_BEFORE = re.compile(r"""(?<![a-z_-])([a-z_-]++)["']?\s{0,3}[:=]\s{0,3}["']?|\bbearer\s{1,3}""", re.IGNORECASE | re.ASCII)
+_SENSITIVE = re.compile(r"credential|private|auth|access|key|pwd|pass|login|session|signature", re.IGNORECASE | re.ASCII)
+_VALUE = re.compile(r"[A-Za-z0-9+/_.=~-]{12,}")
 # Identifiers and placeholders that commonly stand where a secret could.
 _IDENTIFIERS = (
     b"true false null none undefined localhost example.com username password changeme placeholder your-api-key-here "
@@ -67,6 +66,17 @@ def is_novel(candidate: str, context: str) -> bool:
     return any(extra_bytes(x.encode(), context.encode()) >= NOVELTY * len(x) for x in (candidate, *parts))
 
 
+def sensitive_values(text: str) -> Iterator[tuple[int, int]]:
+    """Where the strings of twelve characters or more in sensitive places start and end."""
+    at = 0
+    while before := _BEFORE.search(text, at):
+        at = before.end()
+        if before[1] is None or _SENSITIVE.search(before[1]):
+            if value := _VALUE.match(text, at):
+                yield value.span()
+                at = value.end()
+
+
 def find_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every finding, in order; kinds number KINDS, and
     ends are exclusive. Positions count code points."""
@@ -74,12 +84,11 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     known = list(spans)
-    for m in _SENSITIVE.finditer(text):
-        start, end = m.span(1)
+    for start, end in sensitive_values(text):
         if any(a < end and start < b for a, _, b in known):
             continue
         context = text[max(0, start - CONTEXT) : start] + text[end : end + CONTEXT]
-        if is_novel(m[1], context):
+        if is_novel(text[start:end], context):
             spans.append((start, 3, end))
     return sorted(spans)
 

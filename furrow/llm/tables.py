@@ -45,16 +45,38 @@ def runs_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def paired_tasks(members: DataFrame, size: int) -> DataFrame:
-    """Tasks in which all members of each component meet two by two.
+def hub_tasks(members: DataFrame, size: int) -> DataFrame:
+    """Tasks in which each member of a component meets the component's hub.
 
-    ``members`` has node, component and n, the size of the node. Components
-    over ``size`` are split into blocks, and every two blocks share a task, so
-    each task holds about ``2 * size`` at most. Returns (node, task), a row for
-    each task that a node goes to."""
+    ``members`` has node, component, n (the size of the node) and hub (whether
+    it is the hub). Components over ``size`` are split into blocks, one for each
+    task, and the hub goes to all of them. Returns (node, task)."""
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / F.lit(size)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    tasks = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64("component", F.least(other, own), F.greatest(other, own))
+    everywhere = F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0)))
+    own = F.array(F.pmod(F.xxhash64("node"), F.greatest("blocks", F.lit(1))).cast("int"))
+    numbers = F.explode(F.when(F.col("hub"), everywhere).otherwise(own)).alias("number")
+    return members.join(blocks, "component").select("node", "component", numbers).select("node", F.xxhash64("component", "number").alias("task"))
+
+
+def apart_tasks(members: DataFrame, size: int) -> DataFrame:
+    """Tasks in which members of a component meet two by two, unless they share a group.
+
+    ``members`` has node, component, n (the size of the node) and settled: a
+    number from 0 on for the group within which nothing is left to compare, or
+    null. Blocks of about ``size`` meet in tasks of two. A component that is one
+    settled group so needs none, and one with few members outside such a group
+    about as many as it has blocks. Returns (node, task), a row for each task
+    that a node goes to."""
+    members = members.withColumn("settled", F.coalesce("settled", F.lit(-1)))
+    groups = members.groupBy("component", "settled").agg(F.greatest(F.ceil(F.sum("n") / F.lit(size)), F.lit(1)).cast("int").alias("blocks"))
+    numbered = groups.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    others = numbered.groupBy("component").agg(F.collect_list(F.struct("settled", "number")).alias("others"))
+    own = F.struct("settled", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("number"))
+    met = F.filter("others", lambda other: (F.col("settled") < 0) | (other["settled"] != F.col("settled")))
+    pair = lambda other: F.xxhash64("component", F.least("own", other), F.greatest("own", other))
+    return (
+        members.join(groups, ["component", "settled"])
+        .join(others, "component")
+        .withColumn("own", own)
+        .select("node", F.explode(F.transform(met, pair)).alias("task"))
     )
-    return members.join(blocks, "component").select("node", F.explode(tasks).alias("task"))
