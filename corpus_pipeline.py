@@ -35,9 +35,10 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, which are at least 80% alike."""
-    kept = near_duplicates(docs, percent=80).where("kept").select(F.col("doc_id").alias("_doc")).distinct()
-    named = docs.join(kept, F.col("doc_id") == F.col("_doc"), "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where(F.col("doc_id").isNull())).select(*docs.columns)
+    kept = near_duplicates(docs, percent=80).where("kept").select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
+    own = (F.col("doc_id") == F.col("_doc")) & (F.xxhash64(F.col("text").cast("binary")) == F.col("_version"))
+    named = docs.join(kept.distinct(), own).dropDuplicates(["_doc", "_version"])
+    return named.select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +47,10 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces with their ids and their places in sequences of 1,024 tokens."""
-    return packed(tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True))
+    """Token pieces with their ids and their places in sequences of 1,024 tokens.
+
+    Documents can't inject special tokens by spelling them out."""
+    return packed(tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True, special=False))
 
 
 STAGES = [
