@@ -9,10 +9,9 @@ an exact set-similarity join:
    share one of their first few words (the prefix), so only sets that meet on
    such a word are compared, and of those only pairs that pass the length,
    position and bitmap bounds, none of which loses a match.
-3. Lines joined by such pairs form families. There the Jaccard similarity is
-   verified on the full sets, in tasks of bounded size: first between each line
-   and the family's first one, which settles a large family of like lines at a
-   cost in proportion to its size, then between those not yet matched and all others.
+3. Lines joined by such pairs form families. Families are split into blocks
+   that meet two by two in tasks of bounded size, where the Jaccard similarity
+   is verified on the full sets.
 
 Word frequencies are counted over the whole corpus in ``BUCKETS`` hash
 buckets, which keeps the order small enough to hand to every task. Any fixed
@@ -33,13 +32,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.shingles import distinct, located_words, mixed, word_hashes
-from furrow.llm.tables import apart_tasks, hub_tasks, runs_of, stored, table
+from furrow.llm.tables import apart_tasks, runs_of, stored, table
 from furrow.operators.graph import connected_components
 
 BUCKETS = 1 << 16
 BLOCK_WORDS = 500_000
-# Over how many tasks the uses of one line are spread to look up its verdict.
-COPIES = 8
 _BUCKET_SHIFT = np.uint64(48)
 _ONE, _SIX_BITS = np.uint64(1), np.uint64(63)
 
@@ -171,14 +168,18 @@ def _families(percent: int):
 
 
 def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word sets of lines that belong to a family."""
+    """The word sets of the lines that go to a task."""
     for batch in batches:
         rows = []
-        for text, wanted in zip(batch.column("text"), batch.column("wanted").to_pylist()):
-            lines = text.as_py().split(b"\n")
-            rows += [(x["set_key"], distinct(mixed(word_hashes(lines[x["line"]]))).tobytes()) for x in wanted]
-        columns = list(zip(*rows)) or [[]] * 2
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary())], ["set_key", "words"])
+        for doc_id, version, text, wanted in zip(*(batch.column(c) for c in ("doc_id", "version", "text", "wanted"))):
+            lines, held = text.as_py().split(b"\n"), {}
+            for x in wanted.as_py():
+                if x["line"] not in held:
+                    held[x["line"]] = distinct(mixed(word_hashes(lines[x["line"]]))).tobytes()
+                rows.append((x["task"], doc_id.as_py(), version.as_py(), x["line"], x["set_key"], held[x["line"]]))
+        columns = list(zip(*rows)) or [[]] * 6
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["task", "doc_id", "version", "line", "set_key", "words"])
 
 
 def later_matches(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -247,28 +248,23 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 1, block
     links = prefixes.repartition("word").sortWithinPartitions("word", "extent").mapInArrow(_families(percent), "src long, dst long")
     families = connected_components(links)
 
-    members = stored(families.join(first.select(F.col("set_key").alias("node"), F.col("size").alias("n"), *place), "node"), "families")
-    wanted = members.groupBy("doc_id", "version").agg(F.collect_list(F.struct("line", F.col("node").alias("set_key"))).alias("wanted"))
+    members = families.join(first.select(F.col("set_key").alias("node"), F.col("size").alias("n")), "node")
+    tasks = apart_tasks(members.withColumn("settled", F.lit(None).cast("long")), block_words).withColumnRenamed("node", "set_key")
+    wanted = tasks.join(first.select("set_key", *place), "set_key").groupBy("doc_id", "version").agg(F.collect_list(F.struct("task", "line", "set_key")).alias("wanted"))
     # The whole rows are joined here, so that a later join by document can reuse this shuffle.
-    wanted = wanted.withColumnsRenamed({"doc_id": "_doc", "version": "_version"})
-    sets = _keyed(docs).join(wanted, ["_doc", "_version"]).select(F.col("text").cast("binary").alias("text"), "wanted").mapInArrow(_wanted_lines, "set_key long, words binary")
-
-    def matched(tasks: DataFrame) -> DataFrame:
-        placed = tasks.join(members.select("node", *place), "node").withColumnRenamed("node", "set_key")
-        compared = sets.join(placed, "set_key").repartition("task").sortWithinPartitions("task", *place)
-        return compared.select("task", "set_key", "words").mapInArrow(_verify(percent), "set_key long").distinct()
-
-    hubs = members.groupBy("component").agg(F.min(F.struct(*place, "node")).alias("first")).select("component", F.col("first.node").alias("first"))
-    early = matched(hub_tasks(members.join(hubs, "component").withColumn("hub", F.col("node") == F.col("first")), block_words))
-    known = members.join(early.select(F.col("set_key").alias("node"), F.lit(0).alias("settled")), "node", "left")
-    late = matched(apart_tasks(known, block_words))
-
-    verdicts = first.join(early.unionByName(late).distinct().withColumn("matched", F.lit(True)), "set_key", "left").where("matched or uses > 1")
-    # A line that is found everywhere is spread over as many tasks as a verdict has copies.
-    copies = verdicts.select("set_key", F.struct(*place).alias("first"), "matched", F.explode(F.array(*map(F.lit, range(COPIES)))).alias("copy"))
+    compared = (
+        _keyed(docs).join(wanted.withColumnsRenamed({"doc_id": "_doc", "version": "_version"}), ["_doc", "_version"])
+        .select(F.col("_doc").alias("doc_id"), F.col("_version").alias("version"), F.col("text").cast("binary").alias("text"), "wanted")
+        .mapInArrow(_wanted_lines, "task long, doc_id long, version long, line int, set_key long, words binary")
+        .repartition("task")
+        .sortWithinPartitions("task", *place)
+    )
+    matched = compared.select("task", "set_key", "words").mapInArrow(_verify(percent), "set_key long").distinct().withColumn("matched", F.lit(True))
+
+    verdicts = first.join(matched, "set_key", "left").where("matched or uses > 1").select("set_key", F.struct(*place).alias("first"), "matched")
     return (
-        lines.select("set_key", *place, F.pmod(F.xxhash64("doc_id"), F.lit(COPIES)).cast("int").alias("copy"))
-        .join(copies, ["set_key", "copy"])
+        lines.select("set_key", *place)
+        .join(verdicts, "set_key")
         .where(F.col("matched") | (F.struct(*place) != F.col("first")))
         .groupBy("doc_id", "version")
         .agg(F.sort_array(F.collect_set("line")).alias("lines"))

@@ -11,8 +11,17 @@ from pyspark.sql import functions as F
 from furrow.session import fresh_folder
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let tasks hand texts to Python 8 MB at a time, unless the session says otherwise.
+
+    Spark's own 64 MB are held several times over by each running task."""
+    if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
+    small_batches(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
@@ -21,6 +30,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Branches that use the result do not compute it again, and a lost executor
     costs a reread instead of a recomputation."""
+    small_batches(df.sparkSession)
     folder = fresh_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
