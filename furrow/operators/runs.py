@@ -11,7 +11,7 @@ the same run and is skipped, not bridged, when either point is incomplete.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions import checked_latitude, geo_point, haversine_m, metres_to_km, utc_date
@@ -139,39 +139,85 @@ def _vendor_name(code: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in VENDORS]), code + 1)
 
 
-def summarize_runs(events: DataFrame, gap_s: int = RUN_GAP_S) -> DataFrame:
-    """One row per run: start and end time and point, kilometres, vendor.
+def run_parts(events: DataFrame, gap_s: int = RUN_GAP_S) -> DataFrame:
+    """Runs cut at midnight (UTC), in a form that can be merged: one row per
+    vehicle, day and part, with the first and last event, the number of events
+    and the metres between them.
 
-    Endpoints are picked by sequence number with ``min_by`` / ``max_by`` on
-    numeric values, which keeps the aggregate hash-based and lets the partial
-    aggregate collapse each run before the shuffle. A run crossing midnight
-    stays whole under its start date. A latitude beyond +-90 fails the job.
+    A day's parts follow from its own events alone, so a day that did not
+    change need not be read again. Day, firstTimestamp and lastTimestamp are
+    NULL for an event without a time, which is a run of its own. A latitude
+    beyond +-90 fails the job.
     """
-    s = sequence_events(events, gap_s, check_latitude=True)
-    s = s.withColumn("_seg", segment_length(s)).withColumn("_vcode", _vendor_code(F.col("vendor")))
-    seq = F.col("seq")
-    runs = s.groupBy(KEY, "vehicleId", "session").agg(
-        F.min_by("dateTime", seq).alias("runStartDatetime"),
-        F.max_by("dateTime", seq).alias("runEndDatetime"),
-        F.min_by("gpsLongitude", seq).alias("_slon"),
-        F.min_by("gpsLatitude", seq).alias("_slat"),
-        F.max_by("gpsLongitude", seq).alias("_elon"),
-        F.max_by("gpsLatitude", seq).alias("_elat"),
-        F.sum("_seg").alias("_metres"),
-        F.min_by("_vcode", seq).alias("_vcode"),
-    )
+    named = {f"_b{i}": bucket for i, bucket in enumerate(event_buckets())}
+    lat = checked_latitude(F.col("gpsLatitude")).alias("gpsLatitude")
+    rows = events.select("vehicleId", "vendor", "timestamp", "dateTime", "gpsLongitude", lat).withColumns(named)
+    w = Window.partitionBy("vehicleId", *named).orderBy(*event_order())
+    lagged = {f"prev_{c}": F.lag(c).over(w) for c in ("timestamp", "gpsLongitude", "gpsLatitude")}
+    # The first event of a day has no predecessor, and so a NULL gap.
+    near = F.col("timestamp") - F.col("prev_timestamp") <= F.lit(gap_s)
+    rows = rows.withColumns(lagged | {"_rn": F.row_number().over(w)}).withColumn("is_start", ~F.coalesce(near, F.lit(False)))
+    part = F.sum(F.col("is_start").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumns({"_part": part, "_metres": segment_length(rows), "_vcode": _vendor_code(F.col("vendor"))})
+    first, last = (lambda c: F.min_by(c, "_rn")), (lambda c: F.max_by(c, "_rn"))
+    return rows.groupBy("vehicleId", *named, "_part").agg(
+        F.min("timestamp").alias("firstTimestamp"),
+        F.max("timestamp").alias("lastTimestamp"),
+        first("dateTime").alias("runStartDatetime"),
+        last("dateTime").alias("runEndDatetime"),
+        *[pick(c).alias(f"{name}{c[3:]}") for name, pick in (("first", first), ("last", last)) for c in ("gpsLongitude", "gpsLatitude")],
+        F.coalesce(F.sum("_metres"), F.lit(0.0)).alias("metres"),
+        F.count(F.lit(1)).alias("events"),
+        first("_vcode").alias("vendorCode"),
+    ).withColumnRenamed("_b0", "day").drop("_b1", "_b2", "_part")
+
+
+def merged_runs(parts: DataFrame, gap_s: int = RUN_GAP_S) -> DataFrame:
+    """Whole runs from their daily parts, with the columns of :func:`run_parts` except day.
+
+    A part continues the vehicle's previous one unless the gap between them is
+    over ``gap_s``; the way between them counts if both points are complete.
+    Each vehicle brings a few rows a day here, and events without a time stay out.
+    """
+    timed = parts.where(F.col("firstTimestamp").isNotNull()).drop("day")
+    w = Window.partitionBy("vehicleId").orderBy("firstTimestamp")
+    continues = F.coalesce(F.col("firstTimestamp") - F.lag("lastTimestamp").over(w) <= F.lit(gap_s), F.lit(False))
+    between = haversine_m(F.lag("lastLongitude").over(w), F.lag("lastLatitude").over(w), F.col("firstLongitude"), F.col("firstLatitude"))
+    timed = timed.withColumns({"_continues": continues, "_between": between})
+    run = F.sum((~F.col("_continues")).cast("long")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    way = F.col("metres") + F.when(F.col("_continues"), F.coalesce("_between", F.lit(0.0))).otherwise(0.0)
+    added = {"metres": F.sum(way), "events": F.sum("events")}
+    ends = {"lastTimestamp", "runEndDatetime", "lastLongitude", "lastLatitude"}
+    columns = [c for c in parts.columns if c not in ("vehicleId", "day")]
+    aggs = [added.get(c, (F.max_by if c in ends else F.min_by)(c, "firstTimestamp")).alias(c) for c in columns]
+    whole = timed.withColumn("_run", run).groupBy("vehicleId", "_run").agg(*aggs).drop("_run")
+    return whole.unionByName(parts.where(F.col("firstTimestamp").isNull()).drop("day"))
+
+
+def published_runs(runs: DataFrame) -> DataFrame:
+    """Merged runs with the columns of the run summary."""
     return runs.select(
         utc_date(F.col("runStartDatetime")).alias("date"),
         "vehicleId",
         "runStartDatetime",
         "runEndDatetime",
-        geo_point(F.col("_slon"), F.col("_slat")).alias("runStartPoint"),
-        geo_point(F.col("_elon"), F.col("_elat")).alias("runEndPoint"),
-        metres_to_km(F.coalesce(F.col("_metres"), F.lit(0.0))).alias("distanceTraveledKm"),
-        _vendor_name(F.col("_vcode")).alias("vendor"),
+        geo_point(F.col("firstLongitude"), F.col("firstLatitude")).alias("runStartPoint"),
+        geo_point(F.col("lastLongitude"), F.col("lastLatitude")).alias("runEndPoint"),
+        metres_to_km(F.col("metres")).alias("distanceTraveledKm"),
+        _vendor_name(F.col("vendorCode")).alias("vendor"),
     ).select(*RUN_SUMMARY_COLUMNS)
 
 
+def summarize_runs(events: DataFrame, gap_s: int = RUN_GAP_S) -> DataFrame:
+    """One row per run: start and end time and point, kilometres, vendor.
+
+    Events are shuffled once, by vehicle and day; only the parts of runs are
+    then merged by vehicle. A run crossing midnight stays whole under its start
+    date. A latitude beyond +-90 fails the job.
+    """
+    return published_runs(merged_runs(run_parts(events, gap_s), gap_s))
+
+
 def run_tracks(events: DataFrame, gap_s: int = RUN_GAP_S) -> DataFrame:
     """One row per run with its whole path: the complete positions in event
     order, without those equal to the one kept just before."""

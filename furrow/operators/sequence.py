@@ -86,7 +86,9 @@ def sequence(
         rows = rows.withColumn("_lstarts", F.sum("_lstart").over(upto))
 
     edges = rows.where((F.col("_rn") == 1) | (F.col("_rn") == F.col("_n")))
-    carried = F.struct(*[F.col(c) for c in carry]) if carry else F.lit(None)
+    # The whole row, so that the summary needs the same columns as the rows
+    # and both read one shuffle.
+    carried = F.struct(*[F.col(c) for c in out_cols])
     aggs = [
         F.max("_n").alias("_bn"),
         F.max_by(carried, F.col("_rn")).alias("_blast"),
