@@ -23,7 +23,9 @@ from furrow.llm.toxicity import toxicity_scores
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts and that are not toxic."""
     labels = table(spark, sf_dir, "labels")
-    return quality_scores(toxicity_scores(docs, labels), labels).where("accepted and not toxic").select(*docs.columns)
+    # Stored in between, so that a task runs one Python worker at a time.
+    civil = stored(toxicity_scores(docs, labels).where("not toxic").select(*docs.columns), "not-toxic")
+    return quality_scores(civil, labels).where("accepted").select(*docs.columns)
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,15 +37,31 @@ from furrow.operators.graph import connected_components
 
 BUCKETS = 1 << 16
 BLOCK_WORDS = 500_000
+# Short texts are read together, up to so many bytes.
+TOGETHER = 1 << 17
 _BUCKET_SHIFT = np.uint64(48)
 _ONE, _SIX_BITS = np.uint64(1), np.uint64(63)
 
 
+def _joined(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts in groups of about ``TOGETHER`` bytes, to be read as one text, with
+    the place of each group's first text."""
+    start, held, size = 0, [], 0
+    for text in batch.column("text"):
+        held.append(text.as_py())
+        size += len(held[-1])
+        if size >= TOGETHER:
+            yield start, held
+            start, held, size = start + len(held), [], 0
+    if held:
+        yield start, held
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(BUCKETS, dtype=np.int64)
     for batch in batches:
-        for text in batch.column("text"):
-            counts += np.bincount((mixed(word_hashes(text.as_py())) >> _BUCKET_SHIFT).astype(np.int64), minlength=BUCKETS)
+        for _, texts in _joined(batch):
+            counts += np.bincount((mixed(word_hashes(b"\n".join(texts))) >> _BUCKET_SHIFT).astype(np.int64), minlength=BUCKETS)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
@@ -89,11 +105,14 @@ def _described(counts: np.ndarray, percent: int, min_words: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "version")], axis=1)
             ids, found = [], []
-            for *row, text in zip(batch.column("doc_id").to_pylist(), batch.column("version").to_pylist(), batch.column("text")):
-                if (lines := _line_sets(text.as_py(), counts, percent, min_words)) is not None:
-                    ids.append(np.repeat(np.array([row]), len(lines[0]), axis=0))
-                    found.append(lines)
+            for start, texts in _joined(batch):
+                if (lines := _line_sets(b"\n".join(texts), counts, percent, min_words)) is not None:
+                    firsts = np.concatenate([[0], np.cumsum([x.count(b"\n") + 1 for x in texts])])
+                    text = np.searchsorted(firsts, lines[0], side="right") - 1
+                    ids.append(rows[start + text])
+                    found.append((lines[0] - firsts[text], *lines[1:]))
             if not found:
                 continue
             number, key, size, bits, prefix, words = (np.concatenate(x) for x in zip(*found))
@@ -280,14 +299,15 @@ def without_repeated_lines(docs: DataFrame, percent: int = 90, min_words: int =
     removed_lines is replaced.
     """
     removed = repeated_lines(docs, percent, min_words).toDF("_doc", "_version", "_lines")
-    lines = F.split("text", "\n", -1)
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_lines"), lambda i: F.get(lines, i))
+    # An array of one holds the lines, so that each text is split once.
+    places = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_lines")
+    left = F.transform(F.array(F.split("text", "\n", -1)), lambda lines: F.transform(places(lines), lambda i: F.get(lines, i)))
     docs = docs.drop("removed_lines")
     unnamed = docs.where(F.col("doc_id").isNull()).withColumn("_lines", F.lit(None).cast("array<int>"))
     return (
         _keyed(docs).join(removed, ["_doc", "_version"], "left").drop("_doc", "_version")
         .unionByName(unnamed)
-        .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+        .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(left[0], "\n")))
         .withColumn("removed_lines", F.coalesce(F.size("_lines"), F.lit(0)))
         .drop("_lines")
     )

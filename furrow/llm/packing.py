@@ -15,6 +15,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,25 +53,40 @@ class TextTokenizer:
 
     def __init__(self, path: str, special: bool = True):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self._slow = Tokenizer.from_file(path)
-        self._slow.encode_special_tokens = not special
+        self._path, self._special, self._tokenizer = path, special, None
         alphabet = _byte_alphabet()
-        added = {x.content for x in self._slow.get_added_tokens_decoder().values()}
-        ranks = {bytes(alphabet[c] for c in word): i for word, i in self._slow.get_vocab().items() if word not in added}
+        slow = self._slow()
+        added = {x.content for x in slow.get_added_tokens_decoder().values()}
+        ranks = {bytes(alphabet[c] for c in word): i for word, i in slow.get_vocab().items() if word not in added}
+        # Few texts need it again.
+        self._tokenizer = None
         self._fast = tiktoken.Encoding("vocabulary", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._for_slow = re.compile("|".join([r"\s{%d}" % self.RUN, *(map(re.escape, added) if special else [])]))
 
+    def _slow(self):
+        if self._tokenizer is None:
+            from tokenizers import Tokenizer
+
+            self._tokenizer = Tokenizer.from_file(self._path)
+            self._tokenizer.encode_special_tokens = not self._special
+        return self._tokenizer
+
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         if self._for_slow.search(text):
-            found = self._slow.encode(text, add_special_tokens=False).ids
+            found = self._slow().encode(text, add_special_tokens=False).ids
         else:
             found = self._fast.encode_ordinary(text)
         return np.array(found, dtype="<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str, special: bool) -> TextTokenizer:
+    """One tokenizer for all tasks of a Python worker."""
+    return TextTokenizer(path, special)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_LENGTH, with_ids: bool = False, special: bool = True) -> DataFrame:
     """Token pieces of at most ``limit`` ids, one row each: doc_id, piece (from
     0), start (ids of the document before it), length, ids_crc32 and, with
@@ -85,7 +101,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_LENG
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextTokenizer(tokenizer, special)
+        encoder = _tokenizer(tokenizer, special)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
