@@ -12,11 +12,11 @@ from furrow.session import fresh_folder
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Let tasks hand texts to Python 8 MB at a time, unless the session says otherwise.
+    """Let tasks hand texts to Python 2 MB at a time, unless the session says otherwise.
 
     Spark's own 64 MB are held several times over by each running task."""
     if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(2 << 20))
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
