@@ -25,7 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Runs until no label changes, however long the chains are."""
     shared_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    # Both directions come from one evaluation: edges that a task picks by the
+    # order in which its rows arrive can differ between two.
+    directions = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = edges.select(F.inline(directions))
     both = both.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct().checkpoint()
     links = both.where(F.col("src") != F.col("dst"))
     labels = both.groupBy(F.col("src").alias("node")).agg(F.min(F.least("src", "dst")).alias("label")).checkpoint()
