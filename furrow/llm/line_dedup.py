@@ -264,7 +264,7 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 1, block
     first = stored(lines.groupBy("set_key").agg(*smallest).select("set_key", "uses", *[f"at.{c}" for c in told]), "first-lines")
 
     prefixes = first.mapInArrow(_prefix_rows, "word int, extent long, set_key long, high long, low long")
-    links = prefixes.repartition("word").sortWithinPartitions("word", "extent").mapInArrow(_families(percent), "src long, dst long")
+    links = prefixes.repartition("word").sortWithinPartitions("word", "extent", "set_key").mapInArrow(_families(percent), "src long, dst long")
     families = connected_components(links)
 
     members = families.join(first.select(F.col("set_key").alias("node"), F.col("size").alias("n")), "node")
@@ -274,6 +274,8 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 1, block
     compared = (
         _keyed(docs).join(wanted.withColumnsRenamed({"doc_id": "_doc", "version": "_version"}), ["_doc", "_version"])
         .select(F.col("_doc").alias("doc_id"), F.col("_version").alias("version"), F.col("text").cast("binary").alias("text"), "wanted")
+        # A repeated row would match its own lines.
+        .dropDuplicates(["doc_id", "version"])
         .mapInArrow(_wanted_lines, "task long, doc_id long, version long, line int, set_key long, words binary")
         .repartition("task")
         .sortWithinPartitions("task", *place)
