@@ -12,7 +12,6 @@ from furrow.functions.geo import (
 )
 from furrow.functions.values import (
     epoch_to_timestamp,
-    event_uid,
     id_to_string,
     metres_to_km,
     status_to_int,
@@ -24,7 +23,6 @@ __all__ = [
     "EARTH_RADIUS_M",
     "checked_latitude",
     "epoch_to_timestamp",
-    "event_uid",
     "geo_point",
     "haversine_m",
     "id_to_string",

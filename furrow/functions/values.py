@@ -36,8 +36,3 @@ def status_to_int(value: Column) -> Column:
 
 def metres_to_km(metres: Column) -> Column:
     return metres / F.lit(1000.0)
-
-
-def event_uid(*parts: Column) -> Column:
-    """Parts concatenated without separator; NULL when any part is NULL."""
-    return F.concat(*[p.cast("string") for p in parts])
