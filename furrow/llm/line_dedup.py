@@ -190,7 +190,7 @@ def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The word sets of the lines that go to a task."""
     for batch in batches:
         rows = []
-        for doc_id, version, text, wanted in zip(*(batch.column(c) for c in ("doc_id", "version", "text", "wanted"))):
+        for doc_id, version, text, wanted in zip(*(batch.column(c) for c in ("_doc", "_version")), batch.column("text").cast(pa.binary()), batch.column("wanted")):
             lines, held = text.as_py().split(b"\n"), {}
             for x in wanted.as_py():
                 if x["line"] not in held:
@@ -270,12 +270,11 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 1, block
     members = families.join(first.select(F.col("set_key").alias("node"), F.col("size").alias("n")), "node")
     tasks = apart_tasks(members.withColumn("settled", F.lit(None).cast("long")), block_words).withColumnRenamed("node", "set_key")
     wanted = tasks.join(first.select("set_key", *place), "set_key").groupBy("doc_id", "version").agg(F.collect_list(F.struct("task", "line", "set_key")).alias("wanted"))
-    # The whole rows are joined here, so that a later join by document can reuse this shuffle.
+    # The whole rows are joined and handed on, so that a later join by document reuses this shuffle.
     compared = (
         _keyed(docs).join(wanted.withColumnsRenamed({"doc_id": "_doc", "version": "_version"}), ["_doc", "_version"])
-        .select(F.col("_doc").alias("doc_id"), F.col("_version").alias("version"), F.col("text").cast("binary").alias("text"), "wanted")
         # A repeated row would match its own lines.
-        .dropDuplicates(["doc_id", "version"])
+        .dropDuplicates(["_doc", "_version"])
         .mapInArrow(_wanted_lines, "task long, doc_id long, version long, line int, set_key long, words binary")
         .repartition("task")
         .sortWithinPartitions("task", *place)
