@@ -8,8 +8,12 @@ on the driver or per group in pandas.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +21,7 @@ from furrow.functions import haversine_m
 from furrow.operators.joins import lookup_side
 from furrow.operators.runs import event_buckets, event_order
 from furrow.operators.sequence import KEY, gap_starts, sequence
-from furrow.session import shared_root
+from furrow.session import fresh_folder, shared_root
 
 
 def _moments(features: list[str], target: str) -> list[Column]:
@@ -264,6 +268,29 @@ def forecast_errors(backtest: DataFrame) -> DataFrame:
 CENTRE_ROWS = 250_000
 
 
+def _nearest_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each point with the centre of its vehicle that is nearest along the
+    ground; of equally near ones, the first. Whole batches are compared at once."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        lon, lat = (np.radians(batch.column(c).to_numpy()) for c in ("lon", "lat"))
+        centres = batch.column("c")
+        sizes, flat = pc.list_value_length(centres).to_numpy(), centres.flatten()
+        first = np.cumsum(sizes) - sizes
+        ids, clon, clat = (flat.field(c).to_numpy() for c in ("id", "lon", "lat"))
+        rlon, rlat = np.radians(clon), np.radians(clat)
+        best, least = first.copy(), np.full(len(lon), np.inf)
+        for i in range(sizes.max()):
+            at = first + np.minimum(i, sizes - 1)
+            # The haversine grows with the distance.
+            h = np.sin((rlat[at] - lat) / 2) ** 2 + np.cos(lat) * np.cos(rlat[at]) * np.sin((rlon[at] - lon) / 2) ** 2
+            nearer = h < least
+            best[nearer], least[nearer] = at[nearer], h[nearer]
+        kept = [batch.column(c) for c in ("vehicleId", "lon", "lat", "w")]
+        yield pa.RecordBatch.from_arrays([*kept, *[pa.array(x[best]) for x in (ids, clon, clat)]], ["vehicleId", "lon", "lat", "w", "id", "clon", "clat"])
+
+
 def kmeans_fields(combined: DataFrame, k: int = 4, iterations: int = 12) -> DataFrame:
     """Per-vehicle k-means of working positions (engine running, moving at
     field speed), by Lloyd iterations on DataFrames.
@@ -284,8 +311,11 @@ def kmeans_fields(combined: DataFrame, k: int = 4, iterations: int = 12) -> Data
         )
         .groupBy("vehicleId", F.col("gpsLongitude").alias("lon"), F.col("gpsLatitude").alias("lat"))
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
-        .checkpoint()
     )
+    # Every iteration reads the points again, which is fastest from columns.
+    folder = fresh_folder(combined.sparkSession, "working-positions")
+    pts.write.parquet(folder)
+    pts = combined.sparkSession.read.schema(pts.schema).parquet(folder)
     rank = Window.partitionBy("vehicleId").orderBy(F.xxhash64("lon", "lat"), "lon", "lat")
     init = pts.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= k)
     centres = init.groupBy("vehicleId").agg(
@@ -295,19 +325,12 @@ def kmeans_fields(combined: DataFrame, k: int = 4, iterations: int = 12) -> Data
     def assign(points: DataFrame, cs: DataFrame) -> DataFrame:
         # one row of k centres per vehicle; broadcast for fleets up to CENTRE_ROWS vehicles
         j = points.join(lookup_side(cs, CENTRE_ROWS), "vehicleId")
-        scored = F.transform(
-            F.col("c"),
-            lambda c: F.struct(
-                haversine_m(F.col("lon"), F.col("lat"), c["lon"], c["lat"]).alias("d"), c["id"].alias("id"),
-                c["lon"].alias("clon"), c["lat"].alias("clat"),
-            ),
-        )
-        return j.withColumn("_best", F.array_min(scored))
+        return j.mapInArrow(_nearest_centres, "vehicleId string, lon double, lat double, w double, id int, clon double, clat double")
 
     for _ in range(iterations):
         a = assign(pts, centres)
         centres = (
-            a.groupBy("vehicleId", F.col("_best.id").alias("id"))
+            a.groupBy("vehicleId", "id")
             .agg((F.sum(F.col("w") * F.col("lon")) / F.sum("w")).alias("lon"),
                  (F.sum(F.col("w") * F.col("lat")) / F.sum("w")).alias("lat"))
             .groupBy("vehicleId")
@@ -320,9 +343,9 @@ def kmeans_fields(combined: DataFrame, k: int = 4, iterations: int = 12) -> Data
         F.col("lon").alias("gpsLongitude"),
         F.col("lat").alias("gpsLatitude"),
         F.col("w").cast("long").alias("points"),
-        F.col("_best.id").cast("int").alias("field_id"),
-        F.col("_best.clon").alias("centre_lon"),
-        F.col("_best.clat").alias("centre_lat"),
-        F.col("_best.d").alias("distance_m"),
+        F.col("id").alias("field_id"),
+        F.col("clon").alias("centre_lon"),
+        F.col("clat").alias("centre_lat"),
+        haversine_m(F.col("lon"), F.col("lat"), F.col("clon"), F.col("clat")).alias("distance_m"),
     )
 

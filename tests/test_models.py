@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pyarrow as pa
+
 from telemetry_cases import data_dir
+from furrow.operators import models
 from furrow.plans import analytics, reports
 
 SF = "sf0.01"
@@ -27,6 +30,17 @@ def test_kmeans_assigns_each_point_to_its_nearest_centre(spark):
             assert own <= min(d) + 1e-9
 
 
+def test_nearest_centres_of_vehicles_with_few_and_many():
+    centres = [[{"id": 1, "lon": 10.0, "lat": 50.0}], [{"id": i, "lon": 10.0 + i, "lat": 50.0} for i in (1, 2, 3)]]
+    points = pa.RecordBatch.from_pylist([
+        {"vehicleId": "a", "lon": 30.0, "lat": 50.0, "w": 1.0, "c": centres[0]},
+        {"vehicleId": "b", "lon": 12.9, "lat": 50.0, "w": 2.0, "c": centres[1]},
+        {"vehicleId": "b", "lon": 11.2, "lat": 51.0, "w": 3.0, "c": centres[1]},
+    ])
+    (found,) = models._nearest_centres(iter([points, points.slice(0, 0)]))
+    assert [(r["vehicleId"], r["w"], r["id"], r["clon"]) for r in found.to_pylist()] == [("a", 1.0, 1, 10.0), ("b", 2.0, 3, 13.0), ("b", 3.0, 1, 11.0)]
+
+
 def test_coolant_model_residuals_balance_per_machine(spark):
     got = analytics.coolant_anomaly_model(spark, data_dir(SF)).toPandas()
     assert len(got) > 0
