@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions import id_to_string
@@ -14,6 +14,19 @@ from furrow.session import shared_root
 from furrow.sources.raw import RawLayer
 
 
+def _differences(stored: DataFrame, complete: DataFrame) -> DataFrame:
+    """Rows that the tables hold unequally often, with ``_times``: how many copies
+    ``stored`` lacks, or has too many if negative. Each table is shuffled once."""
+    counted = complete.withColumn("_times", F.lit(1)).unionByName(stored.withColumn("_times", F.lit(-1)))
+    return counted.groupBy(*stored.columns).agg(F.sum("_times").alias("_times")).where(F.col("_times") != 0)
+
+
+def _copies(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row as often as ``times`` says, and not at all below 1."""
+    repeated = F.explode(F.array_repeat(F.lit(0), times.cast("int")))
+    return rows.withColumn("_copy", repeated).drop("_copy", "_times")
+
+
 def backfill_late_rows(raw: RawLayer, store: TableStore) -> bool:
     """Bring all tables to what every dump together gives; True if any row was missing.
 
@@ -30,8 +43,8 @@ def backfill_late_rows(raw: RawLayer, store: TableStore) -> bool:
             repaired = True
             continue
         complete = complete.select(*stored.columns)
-        missing = complete.exceptAll(stored).checkpoint()
-        outdated = stored.exceptAll(complete).checkpoint()
+        unequal = _differences(stored, complete).checkpoint()
+        missing, outdated = _copies(unequal, F.col("_times")), _copies(unequal, -F.col("_times"))
         if not outdated.isEmpty():
             store.replace(stored.exceptAll(outdated).unionByName(missing), name)
         elif not missing.isEmpty():

@@ -130,3 +130,13 @@ def test_repairs_reach_the_tables_of_a_full_refresh(spark, tmp_path):
     assert all(same_rows(full.read(t), daily.read(t)) for t in refresh.ALL_TABLES if t != "combined_aggregated")
     assert daily.read("combined_aggregated").count() == full.read("combined_aggregated").count()
     assert not repairs.backfill_late_rows(raw, daily)
+
+
+def test_a_replay_that_builds_outputs_once_leaves_the_same_tables(spark, tmp_path):
+    raw = telemetry.layer(spark, data_dir("sf0.001"))
+    daily, once = (TableStore(spark, str(tmp_path / name)) for name in ("daily", "once"))
+    refresh.replay(raw, daily, "2026-04-09", "2026-04-11")
+    refresh.replay(raw, once, "2026-04-09", "2026-04-11", outputs_daily=False)
+    assert all(same_rows(daily.read(t), once.read(t)) for t in refresh.ALL_TABLES if t != "combined_aggregated")
+    assert daily.read("combined_aggregated").count() == once.read("combined_aggregated").count() > 0
+    assert [len(s.segments("combined")) for s in (daily, once)] == [3, 1]
